@@ -116,27 +116,38 @@ def gaussian_kde(df: DataFrame, columns: list[str], points: int = 200) -> DataFr
     if not params:
         return spark.createDataFrame([], schema)
     counted = long.where(F.col("column").isin(*params)).groupBy("column", "v").agg(F.count(F.lit(1)).alias("w"))
+    norm = 1.0 / math.sqrt(2 * math.pi)
 
-    def per_column(idx: int) -> Column:
-        expr = None
-        for c, p in params.items():
-            val = F.lit(p[idx])
-            expr = F.when(F.col("column") == c, val) if expr is None else expr.when(F.col("column") == c, val)
-        return expr
+    def grid_sums(batches):
+        import numpy as np
+        import pandas as pd
+
+        acc = {c: np.zeros(points) for c in params}
+        for pdf in batches:
+            for c, part in pdf.groupby("column"):
+                b, s0, st, _ = params[c]
+                grid = s0 + st * np.arange(points)
+                v = part["v"].to_numpy(dtype=float)
+                w = part["w"].to_numpy(dtype=float)
+                for lo in range(0, len(v), 4096):
+                    u = (grid[None, :] - v[lo : lo + 4096, None]) / b
+                    acc[c] += (w[lo : lo + 4096, None] * np.exp(-0.5 * u * u)).sum(axis=0)
+        yield pd.DataFrame(
+            [(c, k, float(s[k])) for c, s in acc.items() for k in range(points)], columns=["column", "point", "s"]
+        )
 
-    bw, start, step = per_column(0), per_column(1), per_column(2)
-    norm = 1.0 / math.sqrt(2 * math.pi)
-    sums = []
-    for k in range(points):
-        u = (start + F.lit(float(k)) * step - F.col("v")) / bw
-        sums.append(F.sum(F.col("w") * F.exp(F.lit(-0.5) * u * u)).alias(f"_d{k}"))
-    agg = counted.groupBy("column").agg(*sums)
-    rows = []
-    for r in agg.collect():
-        b, s0, st, n = params[r["column"]]
-        for k in range(points):
-            rows.append((r["column"], k, s0 + k * st, r[f"_d{k}"] * norm / (n * b)))
-    return spark.createDataFrame(rows, schema)
+    partial = counted.mapInPandas(grid_sums, "column string, point int, s double")
+    summed = partial.groupBy("column", "point").agg(F.sum("s").alias("s"))
+    grid_params = spark.createDataFrame(
+        [(c, float(p[0]), float(p[1]), float(p[2]), int(p[3])) for c, p in params.items()],
+        "column string, bw double, start double, step double, n long",
+    )
+    return summed.join(grid_params, "column").select(
+        "column",
+        "point",
+        (F.col("start") + F.col("point") * F.col("step")).alias("x"),
+        (F.col("s") * F.lit(norm) / (F.col("n") * F.col("bw"))).alias("density"),
+    )
 
 
 def pairwise_regression(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -58,53 +58,94 @@ def _pair_alias(i: int, j: int) -> str:
     return f"_m_{i}_{j}"
 
 
-def moment_aggregates(variables: list[Column], shift: np.ndarray | None = None) -> list[Column]:
-    """Aggregate expressions for :class:`Moments` of ``variables``."""
-    p = len(variables)
-    c = np.zeros(p) if shift is None else shift
-    centred = [v.cast("double") - F.lit(float(c[i])) for i, v in enumerate(variables)]
-    aggs = [F.count(F.lit(1)).alias("_m_n")]
-    aggs += [F.sum(centred[i]).alias(f"_m_{i}") for i in range(p)]
-    aggs += [F.sum(centred[i] * centred[j]).alias(_pair_alias(i, j)) for i in range(p) for j in range(i, p)]
-    return aggs
-
-
-def moments_from_row(row, names: list[str], shift: np.ndarray | None = None) -> Moments:
+def moments_from_long(rows, names: list[str], group_cols: list[str], shift: np.ndarray | None = None) -> dict[tuple, Moments]:
+    """Assemble :class:`Moments` per group from long (group, _slot, _value) rows."""
     p = len(names)
-    c = np.zeros(p) if shift is None else shift
-    s1 = np.array([row[f"_m_{i}"] or 0.0 for i in range(p)], dtype=float)
-    s2 = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            s2[i, j] = s2[j, i] = row[_pair_alias(i, j)] or 0.0
-    return Moments(list(names), float(row["_m_n"]), c.copy(), s1, s2)
+    c = np.zeros(p) if shift is None else np.asarray(shift, dtype=float)
+    upper = np.triu_indices(p)
+    slots: dict[tuple, np.ndarray] = {}
+    for r in rows:
+        key = tuple(r[g] for g in group_cols)
+        vec = slots.setdefault(key, np.zeros(1 + p + len(upper[0])))
+        vec[int(r["_slot"])] += r["_value"]
+    out = {}
+    for key, vec in slots.items():
+        s2 = np.zeros((p, p))
+        s2[upper] = vec[1 + p :]
+        s2 = s2 + np.triu(s2, 1).T
+        out[key] = Moments(list(names), float(vec[0]), c.copy(), vec[1 : 1 + p].copy(), s2)
+    return out
 
 
-def grouped_moments(
+def moments_table(
     df: DataFrame,
     variables: dict[str, Column],
     group_cols: list[str],
     shift: np.ndarray | None = None,
-) -> dict[tuple, Moments]:
-    """:class:`Moments` of ``variables`` per group, in one aggregation.
+) -> DataFrame:
+    """Grouped moment sums as long rows (group..., _slot, _value).
 
-    Rows with a NULL in any variable must be filtered out by the caller.
+    The variables are evaluated by Spark; each task then folds its rows
+    into per-group Gram matrices with NumPy (``mapInPandas``), and Spark sums
+    the per-task partials in a grouped aggregate whose input is only
+    tasks x groups x slots rows, so the shuffle stays tiny at any scale.
     """
     names = list(variables)
-    aggs = moment_aggregates(list(variables.values()), shift)
-    rows = (df.groupBy(*group_cols).agg(*aggs) if group_cols else df.agg(*aggs)).collect()
-    return {tuple(r[g] for g in group_cols): moments_from_row(r, names, shift) for r in rows}
+    p = len(names)
+    c = np.zeros(p) if shift is None else np.asarray(shift, dtype=float)
+    cols = [f"_v{i}" for i in range(p)]
+    upper = np.triu_indices(p)
+    projected = df.select(
+        *[F.col(f"`{g}`") for g in group_cols], *[variables[n].cast("double").alias(cols[i]) for i, n in enumerate(names)]
+    )
+    group_fields = [f for f in projected.schema.fields if f.name in group_cols]
+
+    def partials(batches):
+        import pandas as pd
+
+        acc: dict = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = pdf[group_cols].itertuples(index=False, name=None) if group_cols else None
+            x = pdf[cols].to_numpy(dtype=float) - c
+            if group_cols:
+                codes, uniques = pd.factorize(pd.Series(list(keys)))
+                for g_idx, key in enumerate(uniques):
+                    block = x[codes == g_idx]
+                    _accumulate(acc, key, block)
+            else:
+                _accumulate(acc, (), x)
+        out = []
+        for key, (n, s1, s2) in acc.items():
+            values = np.concatenate([[n], s1, s2[upper]])
+            for slot, v in enumerate(values):
+                out.append((*key, slot, float(v)))
+        yield pd.DataFrame(out, columns=[*group_cols, "_slot", "_value"])
+
+    from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+
+    schema = StructType([*group_fields, StructField("_slot", IntegerType()), StructField("_value", DoubleType())])
+    return projected.mapInPandas(partials, schema).groupBy(*group_cols, "_slot").agg(F.sum("_value").alias("_value"))
+
+
+def _accumulate(acc: dict, key, block: np.ndarray) -> None:
+    n0, s10, s20 = acc.get(key, (0.0, 0.0, 0.0))
+    acc[key] = (n0 + block.shape[0], s10 + block.sum(axis=0), s20 + block.T @ block)
 
 
-def moments_table(
+def grouped_moments(
     df: DataFrame,
     variables: dict[str, Column],
     group_cols: list[str],
     shift: np.ndarray | None = None,
-) -> DataFrame:
-    """The grouped moment sums as a DataFrame (to persist before solving)."""
-    aggs = moment_aggregates(list(variables.values()), shift)
-    return df.groupBy(*group_cols).agg(*aggs) if group_cols else df.agg(*aggs)
+) -> dict[tuple, Moments]:
+    """:class:`Moments` of ``variables`` per group, in one pass.
+
+    Rows with a NULL in any variable must be filtered out by the caller.
+    """
+    rows = moments_table(df, variables, group_cols, shift).collect()
+    return moments_from_long(rows, list(variables), group_cols, shift)
 
 
 def min_norm_ridge(gram: np.ndarray, rhs: np.ndarray, alpha: float, tol: float = NULL_DIRECTION_TOL) -> np.ndarray:

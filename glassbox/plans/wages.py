@@ -39,7 +39,7 @@ from ..operators.linear import (
     fit_ridge,
     grouped_moments,
     loo_mse_by_alpha,
-    moments_from_row,
+    moments_from_long,
     moments_table,
     r2_from_moments,
 )
@@ -291,14 +291,10 @@ def wage_fold_moments(spark: SparkSession, data_dir: str, numeric: list[str]) ->
     shift = np.array([centre[n] if n in numeric or n == TARGET else 0.0 for n in names], dtype=float)
     folds = repeated_kfold(rows, WAGE_KEY, N_SPLITS, N_REPEATS, seed=0, purpose="kfold")
     tag = "_".join(numeric)
-    table = moments_table(folds, variables, ["repeat", "fold"], shift).withColumn(
-        "_variables", F.lit("|".join(names))
-    )
+    table = moments_table(folds, variables, ["repeat", "fold"], shift)
     stored = write_once(table, artifact_dir(spark, "wage_cross_validation", data_dir, f"fold_moments_{tag}"))
-    out = {}
-    for r in stored.collect():
-        out[(int(r["repeat"]), int(r["fold"]))] = moments_from_row(r, names, shift)
-    return out, levels
+    raw = moments_from_long(stored.collect(), names, ["repeat", "fold"], shift)
+    return {(int(r), int(k)): m for (r, k), m in raw.items()}, levels
 
 
 def _fit_vocabulary(m: Moments, levels: dict) -> list[str]:
@@ -336,7 +332,7 @@ def cross_validated_ridge(
             sds = []
             for j, f in enumerate(features):
                 i = train.index(f)
-                sds.append(math.sqrt(max(train.scatter[i, i], 0.0) / train.n) / model.scale[j])
+                sds.append(float(math.sqrt(max(train.scatter[i, i], 0.0) / train.n) / model.scale[j]))
             fits.append(
                 {
                     "repeat": r,
