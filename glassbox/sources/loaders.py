@@ -111,10 +111,15 @@ def latest_versions(df: DataFrame, key: str, version: str, columns: list[str]) -
     return latest.select(*[F.col(f"_row.`{c}`").alias(c) for c in columns])
 
 
-def census_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each person's latest loaded version (exact repeats count once)."""
+def census_latest(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Each person's latest loaded version (exact repeats count once),
+    carrying only ``columns`` through the shuffle."""
     raw = read_table(spark, data_dir, "census_income")
-    return latest_versions(raw, CENSUS_KEY, "loaded_at", CENSUS_RAW_COLUMNS)
+    keep = list(columns or CENSUS_RAW_COLUMNS)
+    for needed in (CENSUS_KEY, "loaded_at"):
+        if needed not in keep:
+            keep.append(needed)
+    return latest_versions(raw, CENSUS_KEY, "loaded_at", keep)
 
 
 def income_label(klass: Column | None = None) -> Column:
@@ -134,7 +139,8 @@ def normalised_text(column: str) -> Column:
 def census_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest version per person with normalised text, NaN as NULL, the
     integer ``label`` (NULL when unreadable), and the enumeration area."""
-    latest = census_latest(spark, data_dir)
+    cols = [CENSUS_KEY, *CENSUS_NUMERIC, *CENSUS_TEXT, "class", "collected_at", "loaded_at", "enumeration_area"]
+    latest = census_latest(spark, data_dir, cols)
     return latest.select(
         CENSUS_KEY,
         *[nan_to_null(c).alias(c) for c in CENSUS_NUMERIC],
@@ -147,16 +153,25 @@ def census_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def census_labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest versions with a readable label; numeric features NaN-free but
+    possibly NULL."""
+    latest = census_latest(spark, data_dir, [CENSUS_KEY, *CENSUS_NUMERIC, "class", "enumeration_area"])
+    return latest.select(
+        CENSUS_KEY,
+        *[nan_to_null(c).alias(c) for c in CENSUS_NUMERIC],
+        income_label().alias("label"),
+        "enumeration_area",
+    ).where(F.col("label").isNotNull())
+
+
 def census_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows for the income model: readable label and all six numeric
     features present."""
-    clean = census_clean(spark, data_dir)
     complete = F.lit(True)
     for c in CENSUS_NUMERIC:
         complete = complete & F.col(c).isNotNull()
-    return clean.filter(F.col("label").isNotNull() & complete).select(
-        CENSUS_KEY, *CENSUS_NUMERIC, "label", "enumeration_area"
-    )
+    return census_labelled_rows(spark, data_dir).where(complete)
 
 
 # ---------------------------------------------------------------- passengers
