@@ -37,17 +37,24 @@ def hash_cutoffs(
     df: DataFrame,
     h: Column,
     key: Column,
-    quotas: dict,
+    quotas,
     stratum: Column | None = None,
 ) -> dict:
     """The ``q``-th smallest ``(h, key)`` per stratum, for each ``quotas[s] = q``.
 
-    Refines 16 hash bits per pass until the bucket holding the target row is
-    small, then ranks only that bucket. Returns ``{stratum: (h, key)}`` for
-    every stratum with a positive quota.
+    ``quotas`` may also be a function of the stratum sizes, which then come
+    from the same first pass. Refines 16 hash bits per pass until the bucket
+    holding the target row is small, then ranks only that bucket. Returns
+    ``{stratum: (h, key)}`` for every stratum with a positive quota.
     """
     s_col = stratum if stratum is not None else F.lit(0)
     base = df.select(s_col.alias("_s"), h.alias("_h"), key.alias("_k"))
+    first = base.groupBy("_s", hash_bucket(F.col("_h"), 16).alias("_b")).count().collect()
+    if callable(quotas):
+        sizes: dict = {}
+        for row in first:
+            sizes[row["_s"]] = sizes.get(row["_s"], 0) + row["count"]
+        quotas = quotas(sizes)
     pending = {s: (0, q) for s, q in quotas.items() if q > 0}
     bits_done = 0
     final: dict = {}
@@ -59,12 +66,15 @@ def hash_cutoffs(
             if bits_done:
                 c = c & (hash_bucket(F.col("_h"), bits_done) == F.lit(prefix))
             conds.append(c)
-        scope = base.filter(_any(conds))
-        counts = (
-            scope.groupBy("_s", hash_bucket(F.col("_h"), bits_next).alias("_b"))
-            .count()
-            .collect()
-        )
+        if bits_done == 0:
+            counts = first
+        else:
+            counts = (
+                base.filter(_any(conds))
+                .groupBy("_s", hash_bucket(F.col("_h"), bits_next).alias("_b"))
+                .count()
+                .collect()
+            )
         by_stratum: dict = {}
         for row in counts:
             by_stratum.setdefault(row["_s"], []).append((row["_b"], row["count"]))
@@ -128,9 +138,7 @@ def holdout_split(
     ``(h, key)`` order are test, with ``h`` the keyed hash of
     ``'<seed>:<purpose>:<key>'``."""
     h = keyed_hash(key, seed, purpose)
-    n = df.count()
-    t = holdout_size(n, test_fraction)
-    cut = hash_cutoffs(df, h, F.col(key), {0: t})
+    cut = hash_cutoffs(df, h, F.col(key), lambda sizes: {0: holdout_size(sizes.get(0, 0), test_fraction)})
     if 0 in cut:
         is_test = _at_or_below(h, F.col(key), cut[0])
     else:
@@ -165,10 +173,13 @@ def stratified_holdout_split(
     """Holdout that keeps each class's share: class quotas by largest
     remainder, then the first quota rows of each class in ``(h, key)`` order."""
     h = keyed_hash(key, seed, purpose)
-    counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
-    n = sum(counts.values())
-    quotas = stratified_quotas(counts, holdout_size(n, test_fraction))
-    cuts = hash_cutoffs(df, h, F.col(key), quotas, stratum=F.col(label))
+    cuts = hash_cutoffs(
+        df,
+        h,
+        F.col(key),
+        lambda sizes: stratified_quotas(sizes, holdout_size(sum(sizes.values()), test_fraction)),
+        stratum=F.col(label),
+    )
     conds = [(F.col(label) == F.lit(c)) & _at_or_below(h, F.col(key), cut) for c, cut in cuts.items()]
     is_test = _any(conds) if conds else F.lit(False)
     return df.withColumn(split_col, F.when(is_test, "test").otherwise("train"))

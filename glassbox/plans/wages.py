@@ -230,6 +230,51 @@ def wage_median_error_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_quantile_columns(scored, "_ae", ["split"], {"median_absolute_error": 0.5}, accuracy=10_000)
 
 
+EXPLAINED_COLUMNS = [*WAGE_CATEGORICAL, *WAGE_NUMERIC]
+SHAP_BACKGROUND_ROWS = 100
+
+
+def wage_exact_shap_sampled_background(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact Shapley values (all 2^10 coalitions of the raw columns; a
+    category's indicators move together) of the log-wage ridge for each
+    held-out interview, against 100 train rows chosen by smallest keyed
+    hash. The background and model travel with the task closure; the test
+    rows stream through Arrow batches."""
+    from ..functions.keyed import keyed_hash
+    from ..operators.treeshap import exact_shapley
+
+    model, design, features, _ = fit_wage_ridge(spark, data_dir)
+    names = [f.name for f in features]
+    groups = [[j for j, f in enumerate(features) if f.source_column == c] for c in EXPLAINED_COLUMNS]
+    train = design.where(F.col("split") == "train").withColumn("_h", keyed_hash(WAGE_KEY, 42, "background"))
+    bg = np.array(
+        [[r[n] for n in names] for r in train.orderBy("_h", WAGE_KEY).limit(SHAP_BACKGROUND_ROWS).collect()], dtype=float
+    )
+    b0, w = model.raw_weights()
+
+    def predict(x):
+        return b0 + x @ w
+
+    test = design.where(F.col("split") == "test").select(WAGE_KEY, *names)
+    schema = "respondent_id bigint, column string, shap double"
+
+    def run(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[names].to_numpy(dtype=float)
+            phi, _ = exact_shapley(x, bg, np.ones(len(bg)), groups, predict)
+            keys = pdf[WAGE_KEY].tolist()
+            yield pd.DataFrame(
+                [(keys[i], c, float(phi[i, j])) for i in range(len(keys)) for j, c in enumerate(EXPLAINED_COLUMNS)],
+                columns=["respondent_id", "column", "shap"],
+            )
+
+    return test.mapInPandas(run, schema)
+
+
 # ---------------------------------------------------------------- chart statistics
 
 
