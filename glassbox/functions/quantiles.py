@@ -43,6 +43,16 @@ def exact_quantiles(
         return one.drop("_all")
     v = F.col(f"`{value}`") if isinstance(value, str) else value
     data = df.select(*_g(group_cols), v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    largest = data.groupBy(*_g(group_cols)).count().agg(F.max("count")).first()[0]
+    if largest is not None and largest <= SMALL_GROUP:
+        # Every group fits one aggregation buffer: exact percentiles directly.
+        exact = data.groupBy(*_g(group_cols)).agg(
+            F.count(F.lit(1)).alias("n"), F.percentile("_v", [float(p) for p in probs]).alias("_q")
+        )
+        wanted = F.array(*[F.lit(float(p)) for p in probs])
+        return exact.select(*_g(group_cols), "n", F.posexplode("_q").alias("_i", "q")).select(
+            *_g(group_cols), F.element_at(wanted, F.col("_i") + 1).alias("p"), "n", "q"
+        )
     delta = 3.0 / accuracy
     lows = [max(0.0, p - delta) for p in probs]
     highs = [min(1.0, p + delta) for p in probs]
@@ -51,6 +61,9 @@ def exact_quantiles(
         F.percentile_approx("_v", lows + highs, accuracy).alias("_approx"),
     )
     k = len(probs)
+    # The sketch's rank error n / accuracy only brackets the wanted order
+    # statistics once 2 n / accuracy >= p + 1; smaller groups are ranked whole.
+    whole = (F.col("_n") <= SMALL_GROUP) | (F.col("_n") < 4 * accuracy)
     targets = sketch.select(
         *_g(group_cols),
         "_n",
@@ -60,10 +73,10 @@ def exact_quantiles(
                     F.struct(
                         F.lit(i).alias("i"),
                         F.lit(float(p)).alias("p"),
-                        F.when(F.col("_n") <= SMALL_GROUP, F.lit(float("-inf")))
+                        F.when(whole, F.lit(float("-inf")))
                         .otherwise(F.col("_approx")[i])
                         .alias("lo"),
-                        F.when(F.col("_n") <= SMALL_GROUP, F.lit(float("inf")))
+                        F.when(whole, F.lit(float("inf")))
                         .otherwise(F.col("_approx")[k + i])
                         .alias("hi"),
                     )

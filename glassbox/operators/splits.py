@@ -25,8 +25,15 @@ from ..functions.keyed import HASH_BITS, hash_bucket, keyed_hash
 
 # Rank at most this many rows in one task when resolving a cutoff.
 _SELECT_LIMIT = 200_000
-# Hash bits used for rank buckets: about one million buckets.
+# Most hash bits used for rank buckets: about one million buckets.
 RANK_BUCKET_BITS = 20
+# Rows a rank bucket should hold; one bucket is sorted by one task.
+ROWS_PER_BUCKET = 4096
+
+
+def bucket_bits(n_rows: int) -> int:
+    """Hash bits giving about ROWS_PER_BUCKET rows per bucket."""
+    return max(0, min(RANK_BUCKET_BITS, math.ceil(math.log2(max(n_rows, 1) / ROWS_PER_BUCKET))))
 
 
 def _lit_like(value) -> Column:
@@ -225,12 +232,13 @@ def repeated_kfold(
 ) -> DataFrame:
     """One row per (row, repeat) with ``fold = rank mod n_splits``, the rank by
     ``(h_r, key)`` with ``h_r`` the hash of ``'<seed>:<purpose>:<r>:<key>'``."""
+    bits = bucket_bits(df.count())
     exploded = df.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(n_repeats - 1))))
     h = keyed_hash(key, seed, purpose, F.col("repeat"))
     ranked = exact_rank(
         exploded.withColumn("_h", h),
         order=[F.col("_h"), F.col(key)],
-        bucket=hash_bucket(F.col("_h"), RANK_BUCKET_BITS),
+        bucket=hash_bucket(F.col("_h"), bits),
         group_cols=["repeat"],
         rank_col="_rank",
     )
@@ -248,12 +256,13 @@ def repeated_stratified_kfold(
 ) -> DataFrame:
     """Like :func:`repeated_kfold` with rows ranked by ``(label, h_r, key)``,
     so each fold holds each class's rows in equal shares (within one)."""
+    bits = bucket_bits(df.count())
     exploded = df.withColumn("repeat", F.explode(F.sequence(F.lit(0), F.lit(n_repeats - 1))))
     h = keyed_hash(key, seed, purpose, F.col("repeat"))
     ranked = exact_rank(
         exploded.withColumn("_h", h),
         order=[F.col(label), F.col("_h"), F.col(key)],
-        bucket=F.struct(F.col(label).alias("l"), hash_bucket(F.col("_h"), RANK_BUCKET_BITS).alias("b")),
+        bucket=F.struct(F.col(label).alias("l"), hash_bucket(F.col("_h"), bits).alias("b")),
         group_cols=["repeat"],
         rank_col="_rank",
     )
@@ -266,11 +275,11 @@ def key_rank(df: DataFrame, key: str, group_cols: list[str] | None = None, rank_
     Buckets are ``(key - min) >> s`` with ``s`` chosen for about a million
     buckets, which is monotone in the key.
     """
-    bounds = df.agg(F.min(key), F.max(key)).first()
-    lo, hi = bounds[0], bounds[1]
+    bounds = df.agg(F.min(key), F.max(key), F.count(F.lit(1))).first()
+    lo, hi, n = bounds[0], bounds[1], bounds[2]
     if lo is None:
         return df.withColumn(rank_col, F.lit(None).cast("bigint"))
-    shift = max(0, int(hi - lo).bit_length() - RANK_BUCKET_BITS)
+    shift = max(0, int(hi - lo).bit_length() - bucket_bits(n))
     return exact_rank(
         df,
         order=[F.col(key)],

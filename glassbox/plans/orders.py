@@ -13,6 +13,7 @@ from ..operators.encoding import category_levels, one_hot_exprs, one_hot_feature
 from ..operators.linear import fit_ridge, grouped_moments
 from ..operators.permutation import permutation_importance
 from ..operators.splits import holdout_split
+from ..sources.store import shared_root
 from ..sources.tables import read_table
 
 KEY = "row_id"
@@ -79,7 +80,8 @@ def revenue_driver_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     revenue ridge from distributed moments, and rank the raw order
     attributes by the drop in held-out R^2 when each is shuffled (five
     keyed repeats, no refit). One row per attribute with the ranking."""
-    rows = order_features(spark, data_dir).where(F.col(TARGET).isNotNull())
+    shared_root(spark)
+    rows = order_features(spark, data_dir).where(F.col(TARGET).isNotNull()).checkpoint(eager=True)
     rows = holdout_split(rows, KEY, seed=42, purpose="split")
     train = rows.where(F.col("split") == "train")
     levels = category_levels(train, CATEGORICAL)
