@@ -195,12 +195,26 @@ def _poisson1_cdf(kmax: int = 12) -> list[float]:
     return out
 
 
-def poisson_weight(u: Column) -> Column:
-    """Inverse-CDF Poisson(1) draw from a uniform column."""
-    w = F.lit(0)
-    for c in _poisson1_cdf():
-        w = w + F.when(u > F.lit(c), 1).otherwise(0)
-    return w
+def _splitmix64(z):
+    """The splitmix64 finaliser on uint64 arrays (wrapping arithmetic)."""
+    import numpy as np
+
+    with np.errstate(over="ignore"):
+        z = z + np.uint64(0x9E3779B97F4A7C15)
+        z = (z ^ (z >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        z = (z ^ (z >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        return z ^ (z >> np.uint64(31))
+
+
+def keyed_uniforms(keys, replicates, seed: int):
+    """Uniform (0, 1) draws per (key, replicate), a pure function of the
+    seed, the key and the replicate number: shape (len(keys), len(replicates))."""
+    import numpy as np
+
+    with np.errstate(over="ignore"):
+        base = _splitmix64(keys.astype(np.int64).view(np.uint64) ^ _splitmix64(np.uint64(seed)))
+        z = _splitmix64(base[:, None] + replicates[None, :] * np.uint64(0xD1B54A32D192ED03))
+    return ((z >> np.uint64(11)).astype(np.float64) + 0.5) / float(2**53)
 
 
 def bootstrap_line_band(
@@ -221,22 +235,34 @@ def bootstrap_line_band(
     exact line; ``lower`` / ``upper`` are the band percentiles.
     """
     spark = df.sparkSession
-    data = df.select(q(key).alias("_k"), x.cast("double").alias("_x"), y.cast("double").alias("_y")).where(
+    data = df.select(q(key).cast("long").alias("_k"), x.cast("double").alias("_x"), y.cast("double").alias("_y")).where(
         F.col("_x").isNotNull() & F.col("_y").isNotNull()
     )
     line = data.agg(F.regr_slope("_y", "_x").alias("s"), F.regr_intercept("_y", "_x").alias("b")).first()
-    rep = data.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
-    u = (F.shiftrightunsigned(F.xxhash64(F.col("_k"), F.lit(seed), F.col("replicate")), 12).cast("double") + F.lit(0.5)) / F.lit(
-        float(2**52)
-    )
-    rep = rep.withColumn("_w", poisson_weight(u).cast("double")).where(F.col("_w") > 0)
-    mom = rep.groupBy("replicate").agg(
-        F.sum("_w").alias("sw"),
-        F.sum(F.col("_w") * F.col("_x")).alias("sx"),
-        F.sum(F.col("_w") * F.col("_y")).alias("sy"),
-        F.sum(F.col("_w") * F.col("_x") * F.col("_x")).alias("sxx"),
-        F.sum(F.col("_w") * F.col("_x") * F.col("_y")).alias("sxy"),
+    cdf = _poisson1_cdf()
+
+    def replicate_moments(batches):
+        import numpy as np
+        import pandas as pd
+
+        acc = np.zeros((5, replicates))
+        reps = np.arange(replicates, dtype=np.uint64)
+        for pdf in batches:
+            for lo in range(0, len(pdf), 2048):
+                part = pdf.iloc[lo : lo + 2048]
+                w = np.searchsorted(cdf, keyed_uniforms(part["_k"].to_numpy(), reps, seed), side="left").astype(float)
+                xv, yv = part["_x"].to_numpy(float), part["_y"].to_numpy(float)
+                acc[0] += w.sum(axis=0)
+                acc[1] += xv @ w
+                acc[2] += yv @ w
+                acc[3] += (xv * xv) @ w
+                acc[4] += (xv * yv) @ w
+        yield pd.DataFrame({"replicate": np.arange(replicates, dtype=np.int32), **{n: acc[i] for i, n in enumerate(["sw", "sx", "sy", "sxx", "sxy"])}})
+
+    partial = data.mapInPandas(
+        replicate_moments, "replicate int, sw double, sx double, sy double, sxx double, sxy double"
     )
+    mom = partial.groupBy("replicate").agg(*[F.sum(c).alias(c) for c in ["sw", "sx", "sy", "sxx", "sxy"]])
     fits = mom.select(
         "replicate",
         F.try_divide(

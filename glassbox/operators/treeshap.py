@@ -179,6 +179,15 @@ def exact_shapley(x: np.ndarray, background: np.ndarray, weights: np.ndarray, gr
     return phi, (base if base is not None else 0.0)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Hash-repartition rows that sit in fewer partitions than there are
+    cores, so compute-heavy Python tasks use the whole cluster."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def explain_rows(
     df: DataFrame,
     key: str,
@@ -188,7 +197,7 @@ def explain_rows(
 ) -> DataFrame:
     """Run ``explain(X) -> (phi, base, prediction)`` over row batches and
     return the long table (key, feature, value, shap, base_value, prediction)."""
-    projected = df.select(F.col(f"`{key}`"), *[F.col(f"`{c}`").cast("double") for c in feature_cols])
+    projected = spread(df.select(F.col(f"`{key}`"), *[F.col(f"`{c}`").cast("double") for c in feature_cols]))
     key_type = projected.schema[key].dataType.simpleString()
     grouped_values = len(output_names) == len(feature_cols)
 

@@ -40,7 +40,7 @@ from ..sources.loaders import (
     census_latest,
     census_model_rows,
 )
-from ..sources.store import artifact_dir, shared_root, write_once
+from ..sources.store import artifact_dir, committed_attempt, shared_root, write_once
 from ..sources.tables import nan_to_null, read_table
 
 FEATURES = CENSUS_NUMERIC
@@ -96,10 +96,13 @@ def census_hours_box_stats_approx(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def census_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Modelling rows with the keyed train/test split, checkpointed."""
-    shared_root(spark)
-    rows = holdout_split(census_model_rows(spark, data_dir), KEY, seed=42, purpose="split")
-    return rows.checkpoint(eager=True)
+    """Modelling rows with the keyed train/test split, committed once to the
+    shared folder; later jobs read them back instead of recomputing."""
+    path = artifact_dir(spark, "census_model", data_dir, "split_rows")
+    if committed_attempt(spark, path) is None:
+        rows = holdout_split(census_model_rows(spark, data_dir), KEY, seed=42, purpose="split")
+        return write_once(rows, path)
+    return spark.read.parquet(committed_attempt(spark, path))
 
 
 def census_repeated_stratified_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,11 +134,27 @@ def census_standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_census_logit(spark: SparkSession, data_dir: str) -> tuple[LogisticModel, DataFrame]:
     """The standardised L2 logistic model fitted on train rows."""
     rows = census_split_rows(spark, data_dir)
-    train = rows.where(F.col("split") == "train")
-    stats = standard_scale_stats(train, FEATURES)
-    center = np.array([stats[f].mean for f in FEATURES], dtype=float)
-    scale = np.array([stats[f].scale for f in FEATURES], dtype=float)
-    model = fit_logistic(train, FEATURES, "label", {(): (center, scale)})[()]
+    path = artifact_dir(spark, "census_model", data_dir, "coefficients")
+    if committed_attempt(spark, path) is None:
+        train = rows.where(F.col("split") == "train")
+        stats = standard_scale_stats(train, FEATURES)
+        center = np.array([stats[f].mean for f in FEATURES], dtype=float)
+        scale = np.array([stats[f].scale for f in FEATURES], dtype=float)
+        fitted = fit_logistic(train, FEATURES, "label", {(): (center, scale)})[()]
+        table = spark.createDataFrame(
+            [("(intercept)", -1, 0.0, 1.0, fitted.intercept)]
+            + [(f, j, float(center[j]), float(scale[j]), float(fitted.coef[j])) for j, f in enumerate(FEATURES)],
+            "term string, position int, center double, scale double, coef double",
+        )
+        write_once(table, path)
+    stored = {r["term"]: r for r in spark.read.parquet(committed_attempt(spark, path)).collect()}
+    model = LogisticModel(
+        list(FEATURES),
+        float(stored["(intercept)"]["coef"]),
+        np.array([stored[f]["coef"] for f in FEATURES]),
+        np.array([stored[f]["center"] for f in FEATURES]),
+        np.array([stored[f]["scale"] for f in FEATURES]),
+    )
     return model, rows
 
 
@@ -204,6 +223,57 @@ def census_logit_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame
     return cross_validated_logit(spark, data_dir)
 
 
+def fit_fold_logits(folds: DataFrame, scalers: dict, l2: float = 1.0, max_iter: int = 100, tol: float = 1e-10):
+    """Newton fits of every (repeat, fold) model from rows carrying their
+    fold per repeat: each pass ships a row once per repeat, and NumPy
+    evaluates the gradient and Hessian of all fits that train on it."""
+    from ..operators.logistic import LogisticModel
+
+    p = len(FEATURES)
+    size = (p + 1) * (p + 2)
+    theta = {key: np.zeros(p + 1) for key in scalers}
+    done: dict = {}
+    penalty = np.full(p + 1, l2)
+    penalty[0] = 0.0
+    for it in range(1, max_iter + 1):
+        active = {k: (scalers[k][0], scalers[k][1], v) for k, v in theta.items() if k not in done}
+        if not active:
+            break
+
+        def grad_hess(key, x, active=active):
+            out = np.zeros(N_SPLITS * size)
+            label, fold = x[:, p], x[:, p + 1]
+            for k in range(N_SPLITS):
+                if (key[0], k) not in active:
+                    continue
+                center, scale, th = active[(key[0], k)]
+                rows = x[fold != k]
+                z = np.hstack([np.ones((rows.shape[0], 1)), (rows[:, :p] - center) / scale])
+                prob = 0.5 * (1.0 + np.tanh(0.5 * (z @ th)))
+                g = z.T @ (prob - label[fold != k])
+                h = (z * (prob * (1.0 - prob))[:, None]).T @ z
+                out[k * size : (k + 1) * size] = np.concatenate([g, h.ravel()])
+            return out
+
+        sums = grouped_vector_sums(folds, [*FEATURES, "label", "fold"], ["repeat"], grad_hess, N_SPLITS * size)
+        for (r, k), (_, _, th) in active.items():
+            vec = sums.get((r,))
+            if vec is None:
+                done[(r, k)] = it
+                continue
+            part = vec[k * size : (k + 1) * size]
+            g = part[: p + 1] + penalty * th
+            h = part[p + 1 :].reshape(p + 1, p + 1) + np.diag(penalty)
+            step = np.linalg.lstsq(h, g, rcond=None)[0]
+            theta[(r, k)] = th - step
+            if np.max(np.abs(step)) <= tol * (1.0 + np.max(np.abs(theta[(r, k)]))):
+                done[(r, k)] = it
+    return {
+        key: LogisticModel(list(FEATURES), float(th[0]), th[1:].copy(), scalers[key][0], scalers[key][1], done.get(key, max_iter))
+        for key, th in theta.items()
+    }
+
+
 def cross_validated_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_root(spark)
     rows = census_model_rows(spark, data_dir).select(KEY, *FEATURES, "label")
@@ -224,26 +294,30 @@ def cross_validated_logit(spark: SparkSession, data_dir: str) -> DataFrame:
                 train = train + part
             sd = np.sqrt(np.maximum(np.diag(train.scatter), 0.0) / train.n)
             scalers[(r, k)] = (train.mean, np.where(sd > 0, sd, 1.0))
-    fits = folds.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(N_SPLITS - 1))))
-    models = fit_logistic(fits.where(F.col("k") != F.col("fold")), FEATURES, "label", scalers, group_cols=["repeat", "k"])
+    models = fit_fold_logits(folds, scalers)
     params = {key: (m.center, m.scale, m.intercept, m.coef) for key, m in models.items()}
     p = len(FEATURES)
 
     def hits(key, x, params=params, p=p):
-        out = np.zeros(8)
-        if key not in params:
-            return out
-        center, scale, b, w = params[key]
-        pred = ((b + ((x[:, :p] - center) / scale) @ w) > 0).astype(float)
-        label, is_test = x[:, p], (x[:, p + 1] == key[1]).astype(int)
-        for role in (0, 1):
-            for c in (0, 1):
-                sel = (is_test == role) & (label == c)
-                out[role * 4 + c * 2] += sel.sum()
-                out[role * 4 + c * 2 + 1] += (pred[sel] == c).sum()
+        out = np.zeros(8 * N_SPLITS)
+        label, fold = x[:, p], x[:, p + 1]
+        for k in range(N_SPLITS):
+            if (key[0], k) not in params:
+                continue
+            center, scale, b, w = params[(key[0], k)]
+            pred = ((b + ((x[:, :p] - center) / scale) @ w) > 0).astype(float)
+            is_test = (fold == k).astype(int)
+            for role in (0, 1):
+                for c in (0, 1):
+                    sel = (is_test == role) & (label == c)
+                    out[8 * k + role * 4 + c * 2] += sel.sum()
+                    out[8 * k + role * 4 + c * 2 + 1] += (pred[sel] == c).sum()
         return out
 
-    counts = grouped_vector_sums(fits, [*FEATURES, "label", "fold"], ["repeat", "k"], hits, 8)
+    per_repeat = grouped_vector_sums(folds, [*FEATURES, "label", "fold"], ["repeat"], hits, 8 * N_SPLITS)
+    counts = {
+        (key[0], k): vec[8 * k : 8 * (k + 1)] for key, vec in per_repeat.items() for k in range(N_SPLITS) if (key[0], k) in params
+    }
     result = []
     for (r, k), v in sorted(counts.items()):
 

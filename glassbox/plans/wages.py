@@ -54,7 +54,7 @@ from ..sources.loaders import (
 )
 from ..sources.store import artifact_dir, write_once
 
-# Ridge penalty of the reference model: effectively unpenalised least squares.
+# Ridge penalty of the log-wage model: effectively unpenalised least squares.
 RIDGE_ALPHA = 1e-10
 # Penalty grid for the leave-one-out search: 10^k for k = -10..10.
 PENALTY_GRID = [10.0**k for k in range(-10, 11)]

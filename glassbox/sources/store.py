@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,9 +53,25 @@ def dataset_tag(data_dir: str) -> str:
     return hashlib.md5(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
+def _code_tag() -> str:
+    """Hash of this package's source, so a rerun of the same code resumes
+    from its committed artifacts while changed code computes afresh."""
+    root = Path(__file__).resolve().parent.parent
+    digest = hashlib.md5()
+    for path in sorted(root.rglob("*")):
+        if path.suffix in (".py", ".sql") and path.is_file():
+            digest.update(path.relative_to(root).as_posix().encode("utf-8"))
+            digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
+CODE_TAG = _code_tag()
+
+
 def artifact_dir(spark: SparkSession, job: str, data_dir: str, artifact: str) -> str:
-    """Folder of one artifact of ``job`` computed from ``data_dir``."""
-    return f"{shared_root(spark)}/{_PACKAGE_DIR}/{job}/{dataset_tag(data_dir)}/{artifact}"
+    """Folder of one artifact of ``job`` computed from ``data_dir`` by this
+    version of the code."""
+    return f"{shared_root(spark)}/{_PACKAGE_DIR}/{CODE_TAG}/{job}/{dataset_tag(data_dir)}/{artifact}"
 
 
 def _filesystem(spark: SparkSession, path: str):

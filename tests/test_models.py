@@ -116,3 +116,19 @@ def test_noise_features_are_keyed_and_well_spread(spark, small):
         assert abs((df.random_cat == level).mean() - 1 / 3) <= 5 * math.sqrt(2 / (9 * n))
     assert abs(df.random_num.mean()) <= 5 / math.sqrt(n)
     assert abs(df.random_num.var() - 1) <= 5 * math.sqrt(2 / n)
+
+
+def test_fold_logits_equal_standalone_fits(spark, tiny):
+    from glassbox.operators.splits import repeated_stratified_kfold
+    from glassbox.sources.loaders import census_model_rows
+
+    rows = census_model_rows(spark, tiny).select("person_id", *census.FEATURES, "label")
+    folds = repeated_stratified_kfold(rows, "person_id", "label", 5, 2, seed=0, purpose="stratkfold").cache()
+    train = folds.where("repeat = 1 AND fold != 3")
+    stats = train.agg(*[F.avg(f).alias(f"m_{f}") for f in census.FEATURES], *[F.stddev_pop(f).alias(f"s_{f}") for f in census.FEATURES]).first()
+    center = np.array([stats[f"m_{f}"] for f in census.FEATURES])
+    scale = np.array([stats[f"s_{f}"] for f in census.FEATURES])
+    models = census.fit_fold_logits(folds, {(1, 3): (center, scale), (0, 0): (center, scale)})
+    alone = fit_logistic(train, census.FEATURES, "label", {(): (center, scale)})[()]
+    np.testing.assert_allclose(models[(1, 3)].coef, alone.coef, rtol=1e-8, atol=1e-10)
+    assert models[(1, 3)].intercept == pytest.approx(alone.intercept, rel=1e-8)
