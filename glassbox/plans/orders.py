@@ -81,7 +81,10 @@ def revenue_driver_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     attributes by the drop in held-out R^2 when each is shuffled (five
     keyed repeats, no refit). One row per attribute with the ranking."""
     shared_root(spark)
-    rows = order_features(spark, data_dir).where(F.col(TARGET).isNotNull()).checkpoint(eager=True)
+    complete = F.lit(True)
+    for c in [*NUMERIC, *CATEGORICAL, TARGET]:
+        complete = complete & F.col(c).isNotNull()
+    rows = order_features(spark, data_dir).where(complete).checkpoint(eager=True)
     rows = holdout_split(rows, KEY, seed=42, purpose="split")
     train = rows.where(F.col("split") == "train")
     levels = category_levels(train, CATEGORICAL)

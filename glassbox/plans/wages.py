@@ -241,7 +241,7 @@ def wage_exact_shap_sampled_background(spark: SparkSession, data_dir: str) -> Da
     hash. The background and model travel with the task closure; the test
     rows stream through Arrow batches."""
     from ..functions.keyed import keyed_hash
-    from ..operators.treeshap import exact_shapley
+    from ..operators.treeshap import exact_shapley, spread
 
     model, design, features, _ = fit_wage_ridge(spark, data_dir)
     names = [f.name for f in features]
@@ -255,7 +255,7 @@ def wage_exact_shap_sampled_background(spark: SparkSession, data_dir: str) -> Da
     def predict(x):
         return b0 + x @ w
 
-    test = design.where(F.col("split") == "test").select(WAGE_KEY, *names)
+    test = spread(design.where(F.col("split") == "test").select(WAGE_KEY, *names))
     schema = "respondent_id bigint, column string, shap double"
 
     def run(batches):
