@@ -23,6 +23,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.partials import grouped_vector_sums
+
 # Eigenvalues below this fraction of the largest are treated as exact zeros.
 NULL_DIRECTION_TOL = 1e-9
 
@@ -54,10 +56,6 @@ class Moments:
         return self.names.index(name)
 
 
-def _pair_alias(i: int, j: int) -> str:
-    return f"_m_{i}_{j}"
-
-
 def moments_from_long(rows, names: list[str], group_cols: list[str], shift: np.ndarray | None = None) -> dict[tuple, Moments]:
     """Assemble :class:`Moments` per group from long (group, _slot, _value) rows."""
     p = len(names)
@@ -257,8 +255,9 @@ def loo_mse_by_alpha(
     t_i = U' x_i, the fit's residual and leverage are
     e_i = y_i - ybar - sum_k t_ik b_k / (l_k + a) and
     h_i = 1/n + sum_k t_ik^2 / (l_k + a), with b = U' X'y. The error is
-    mean((e_i / (1 - h_i))^2). Only the p projections are computed per row;
-    each penalty then costs two short sums in the same projection.
+    mean((e_i / (1 - h_i))^2). Each task projects its rows once with NumPy
+    and sums the squared errors of every penalty; only one vector per task
+    is shuffled.
     """
     base = fit_ridge(m, features, target_name, 0.0, standardize)
     xi = [m.index(f) for f in features]
@@ -271,31 +270,19 @@ def loo_mse_by_alpha(
     keep = np.where(lam > NULL_DIRECTION_TOL * top)[0]
     beta = vec[:, keep].T @ sxy
     zbar = (mean[xi] - base.center) / base.scale
-    z = [
-        (inputs[f] - F.lit(float(base.center[j]))) / F.lit(float(base.scale[j])) - F.lit(float(zbar[j]))
-        for j, f in enumerate(features)
-    ]
-    proj = []
-    for k in keep:
-        t = F.lit(0.0)
-        for j in range(len(features)):
-            if vec[j, k] != 0.0:
-                t = t + F.lit(float(vec[j, k])) * z[j]
-        proj.append(t)
-    t_cols = [f"_t{k}" for k in range(len(keep))]
-    projected = df.select(
-        *[p.alias(c) for p, c in zip(proj, t_cols)],
-        (target - F.lit(float(mean[yi]))).alias("_y"),
-    )
-    aggs = []
-    for a_i, alpha in enumerate(alphas):
-        fitted = F.lit(0.0)
-        lev = F.lit(1.0 / m.n)
-        for k, c in enumerate(t_cols):
-            d = float(lam[keep[k]] + alpha)
-            fitted = fitted + F.col(c) * F.lit(float(beta[k]) / d)
-            lev = lev + F.col(c) * F.col(c) * F.lit(1.0 / d)
-        err = (F.col("_y") - fitted) / (F.lit(1.0) - lev)
-        aggs.append(F.avg(err * err).alias(f"_loo{a_i}"))
-    row = projected.agg(*aggs).first()
-    return {alpha: row[f"_loo{i}"] for i, alpha in enumerate(alphas)}
+    basis = vec[:, keep]
+    denom = lam[keep][None, :] + np.asarray(alphas, dtype=float)[:, None]
+    center, scale, ybar, n = base.center, base.scale, float(mean[yi]), m.n
+    cols = [f"_x{j}" for j in range(len(features))]
+    projected = df.select(*[inputs[f].cast("double").alias(cols[j]) for j, f in enumerate(features)], target.alias("_y"))
+
+    def squared_loo_errors(_key, x):
+        t = (((x[:, :-1] - center) / scale) - zbar) @ basis
+        y = x[:, -1] - ybar
+        fitted = t @ (beta[None, :] / denom).T
+        lev = 1.0 / n + (t * t) @ (1.0 / denom).T
+        err = (y[:, None] - fitted) / (1.0 - lev)
+        return (err * err).sum(axis=0)
+
+    sums = grouped_vector_sums(projected, [*cols, "_y"], [], squared_loo_errors, len(alphas)).get((), np.zeros(len(alphas)))
+    return {alpha: float(sums[i] / n) for i, alpha in enumerate(alphas)}

@@ -111,8 +111,3 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer.parquet(target)
         existing = committed_attempt(spark, path)
     return spark.read.parquet(existing)
-
-
-def fresh_dir(spark: SparkSession, job: str, data_dir: str, artifact: str) -> str:
-    """A new, unused folder for an artifact that is rebuilt on every run."""
-    return f"{artifact_dir(spark, job, data_dir, artifact)}/run-{uuid.uuid4().hex}"
