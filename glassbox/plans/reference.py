@@ -24,6 +24,15 @@ _PRELUDES = {
     "bit_tree_nodes": "complete_bit_patterns",
     "correlated_bits_shap_study": "complete_bit_patterns",
     "census_repeated_stratified_kfold": "census_labelled_latest",
+    "census_standard_scale": "census_labelled_latest",
+    "wage_pairwise_regression": "wage_valid_split",
+    "wage_one_hot_encode": ("wage_valid_split", "wage_train_vocabulary"),
+    "wage_feature_names": ("wage_valid_split", "wage_train_vocabulary"),
+    "passenger_stratified_split": "passenger_split",
+    "passenger_mean_impute": "passenger_split",
+    "passenger_ordinal_encode": "passenger_split",
+    "wage_feature_spread": ("wage_valid_split", "wage_train_vocabulary"),
+    "bit_tree_shap_interventional": "complete_bit_patterns",
 }
 
 QUERIES_WITH_SQL = [
@@ -42,16 +51,27 @@ QUERIES_WITH_SQL = [
     "load_passenger_manifest",
     "passenger_stratified_split",
     "flower_joint_distribution",
+    "census_standard_scale",
+    "wage_pairwise_regression",
+    "wage_one_hot_encode",
+    "wage_feature_names",
+    "passenger_mean_impute",
+    "passenger_ordinal_encode",
+    "wage_feature_spread",
+    "bit_tree_shap_interventional",
 ]
 
 
 def reference_sql(name: str) -> str:
     """The DuckDB statement that computes job ``name``."""
     body = (_SQL_DIR / f"{name}.sql").read_text()
-    prelude = _PRELUDES.get(name)
-    if prelude is None:
+    preludes = _PRELUDES.get(name)
+    if preludes is None:
         return body
-    shared = "\n".join(
-        line for line in (_SQL_DIR / f"{prelude}.sql").read_text().splitlines() if not line.startswith("--")
-    )
-    return f"WITH {shared}\n{body}"
+    if isinstance(preludes, str):
+        preludes = (preludes,)
+    parts = [
+        "\n".join(line for line in (_SQL_DIR / f"{prelude}.sql").read_text().splitlines() if not line.startswith("--"))
+        for prelude in preludes
+    ]
+    return "WITH " + "\n".join(parts) + "\n" + body
