@@ -28,23 +28,20 @@ def shared_root(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at shared storage "
-                "(HDFS, S3, ABFS, ...) so outputs and checkpoints survive executor loss"
-            )
-        root = tempfile.mkdtemp(prefix="glassbox-")
-        sc.getConf().set("spark.checkpoint.dir", root)
-        spark.conf.set("spark.checkpoint.dir", root)
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at shared storage "
+            "(HDFS, S3, ABFS, ...) so outputs and checkpoints survive executor loss"
+        )
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="glassbox-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def dataset_tag(data_dir: str) -> str:

@@ -48,7 +48,5 @@ def spark() -> SparkSession:
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="glassbox-tests-")
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(root)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="glassbox-tests-"))
     yield session
