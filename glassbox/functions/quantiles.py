@@ -1,11 +1,12 @@
 """Exact and approximate quantiles per group, and box-plot statistics.
 
 Spark's exact ``percentile`` keeps every value of a group in one aggregation
-buffer, which breaks on a hot group. Exact quantiles here instead:
+buffer, which breaks on a hot group, so it is used only when every group
+holds at most ``SMALL_GROUP`` values. Otherwise exact quantiles:
 
 1. sketch each group with ``percentile_approx`` (bounded memory) to get a
-   narrow value bracket around each wanted rank (small groups use their
-   whole range);
+   narrow value bracket around each wanted rank (groups too small for the
+   sketch's error bound use their whole range);
 2. count the rows below the bracket and rank only the rows inside it.
 
 Only a bracket of about ``6 n / accuracy`` rows is ever sorted in one task,

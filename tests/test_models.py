@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from glassbox.functions import quantiles as Q
-from glassbox.operators.logistic import fit_logistic, fit_multinomial
+from glassbox.operators.logistic import fit_logistic
 from glassbox.operators.splits import holdout_split, stratified_quotas
 from glassbox.plans import census, passengers, wages
 
