@@ -131,3 +131,33 @@ def test_census_explanation_views_keep_their_laws(spark, tiny):
     np.testing.assert_allclose(force.hi - force.lo, force.shap.abs(), atol=1e-9)
     glob = census.shap_global(expl).toPandas().sort_values("rank")
     assert list(glob.mean_abs_shap) == sorted(glob.mean_abs_shap, reverse=True)
+
+
+def test_leaf_boxes_reproduce_mllib_boosted_predictions(spark):
+    from pyspark.ml.regression import GBTRegressor
+
+    from glassbox.operators.trees import assemble, model_data
+
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(400, 3))
+    x[:, 2] = np.round(x[:, 2])  # a coarse column, so thresholds meet ties
+    y = np.sin(x[:, 0]) + x[:, 1] * x[:, 2] + rng.normal(size=400) * 0.1
+    df = spark.createDataFrame([(float(a), float(b), float(c), float(t)) for (a, b, c), t in zip(x, y)], "a double, b double, c double, y double")
+    data = assemble(df, ["a", "b", "c"])
+    model = GBTRegressor(labelCol="y", maxIter=6, maxDepth=4, seed=3).fit(data)
+    nodes, _ = model_data(spark, model, "test_gbt")
+    rows = nodes.select("treeID", "nodeData.id", "nodeData.leftChild", "nodeData.rightChild",
+                        F.col("nodeData.split.featureIndex").alias("featureIndex"),
+                        F.get(F.col("nodeData.split.leftCategoriesOrThreshold"), 0).alias("threshold"),
+                        "nodeData.rawCount", "nodeData.prediction").collect()
+    by_tree = {}
+    for r in rows:
+        by_tree.setdefault(r["treeID"], []).append(r.asDict())
+    weights = list(model.treeWeights)
+    leaves = [leaf for t, nodes_ in by_tree.items() for leaf in leaves_from_nodes(nodes_, weights[t])]
+    pred = np.zeros(len(x))
+    for leaf in leaves:
+        v = x[:, leaf.features]
+        pred += leaf.value * ((v > leaf.lower) & (v <= leaf.upper)).all(axis=1)
+    expected = np.array([r.prediction for r in model.transform(data).select("prediction").collect()])
+    np.testing.assert_allclose(pred, expected, rtol=1e-12, atol=1e-12)
