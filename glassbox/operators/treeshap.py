@@ -88,7 +88,18 @@ def interventional_tree_shap(x: np.ndarray, background: np.ndarray, weights: np.
     phi = np.zeros((n, p))
     w = weights / weights.sum()
     base = 0.0
-    fact = [math.factorial(i) for i in range(64)]
+    depth = max((leaf.features.size for leaf in leaves), default=0)
+    fact = [math.factorial(i) for i in range(2 * depth + 2)]
+    # Shapley weight of a feature only x satisfies (table_a) or only the
+    # background row satisfies (table_b), indexed by the counts (a, c).
+    table_a = np.zeros((depth + 1, depth + 1))
+    table_b = np.zeros((depth + 1, depth + 1))
+    for aa in range(depth + 1):
+        for cc in range(depth + 1):
+            if aa > 0:
+                table_a[aa, cc] = fact[aa - 1] * fact[cc] / fact[aa + cc]
+            if cc > 0:
+                table_b[aa, cc] = fact[aa] * fact[cc - 1] / fact[aa + cc]
     for leaf in leaves:
         if leaf.features.size == 0:
             phi_base = leaf.value
@@ -103,17 +114,8 @@ def interventional_tree_shap(x: np.ndarray, background: np.ndarray, weights: np.
         a = only_x.sum(axis=2)
         c = only_b.sum(axis=2)
         total = a + c
-        wa = np.zeros_like(a, dtype=float)
-        wb = np.zeros_like(a, dtype=float)
-        for aa in range(leaf.features.size + 1):
-            for cc in range(leaf.features.size + 1 - aa):
-                if aa + cc == 0:
-                    continue
-                mask = (a == aa) & (c == cc)
-                if aa > 0:
-                    wa[mask] = fact[aa - 1] * fact[cc] / fact[aa + cc]
-                if cc > 0:
-                    wb[mask] = fact[aa] * fact[cc - 1] / fact[aa + cc]
+        wa = table_a[a, c]
+        wb = table_b[a, c]
         live = (~dead) & (total > 0)
         contrib = (only_x * (wa * live)[:, :, None] - only_b * (wb * live)[:, :, None]) * w[None, :, None]
         phi[:, leaf.features] += leaf.value * contrib.sum(axis=1)
