@@ -17,7 +17,17 @@ from ..sources.loaders import WAGE_CATEGORICAL, WAGE_FEATURES, WAGE_KEY, latest_
 from ..sources.schemas import CENSUS_INCOME, WAGE_SURVEY
 from ..sources.store import artifact_dir, shared_root
 from ..sources.tables import nan_to_null
-from .sinks import read_batches, write_batch
+from .sinks import committed_batches, read_batches, write_batch
+
+__all__ = [
+    "census_stream_upsert",
+    "census_upsert_stream",
+    "census_upsert_table",
+    "committed_batches",
+    "read_batches",
+    "wage_scoring_stream",
+    "wage_stream_scoring",
+]
 
 UPSERT_COLUMNS = ["person_id", "occupation", "hours_per_week", "class", "collected_at", "loaded_at"]
 UPSERT_SCHEMA = StructType(

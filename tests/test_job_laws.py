@@ -118,3 +118,33 @@ def test_stream_scoring_equals_batch_predictions(spark, tiny):
     assert len(common) == len(batch)
     np.testing.assert_allclose(streamed.loc[common, "predicted_wage"], batch.loc[common, "prediction"], rtol=1e-12)
     assert streamed.index.is_unique
+
+
+def test_collinear_coefficients_move_against_each_other(spark, small):
+    rows = wages.wage_coefficient_covariation(spark, small).toPandas()
+    assert len(rows) == 25 and rows["corr"].nunique() == 1
+    assert rows["corr"].iloc[0] < 0
+    summary = {r.score: r for r in wages.wage_cv_summary(spark, small).collect()}
+    assert summary["train_r2"].n_fits == summary["test_r2"].n_fits == 25
+
+
+def test_stream_scoring_quarantines_unseen_levels(spark, tiny):
+    import os
+    import tempfile
+
+    from glassbox.sources.tables import read_table
+
+    folder = tempfile.mkdtemp(prefix="wage-stream-")
+    raw = read_table(spark, tiny, "wage_survey")
+    # A made-up interview with an occupation no training row has.
+    odd_row = raw.limit(1).withColumn("respondent_id", F.lit(-1).cast("long")).withColumn("OCCUPATION", F.lit("astronaut"))
+    raw.unionByName(odd_row).coalesce(1).write.parquet(os.path.join(folder, "wage_survey.parquet"))
+    model, _, _, _ = wages.fit_wage_ridge(spark, tiny)
+    levels, _ = wages.wage_encoding(wages.wage_split_rows(spark, tiny))
+    target, quarantine = os.path.join(folder, "scored"), os.path.join(folder, "quarantine")
+    jobs.wage_scoring_stream(spark, folder, os.path.join(folder, "ckpt"), target, quarantine, model, levels).awaitTermination()
+    scored = jobs.read_batches(spark, target, jobs.SCORED_SCHEMA).toPandas()
+    held = spark.read.parquet(*jobs.committed_batches(spark, quarantine)).toPandas()
+    assert -1 not in set(scored.respondent_id)
+    assert list(held.respondent_id) == [-1]
+    assert scored.respondent_id.is_unique
