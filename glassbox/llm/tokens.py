@@ -13,7 +13,8 @@ from collections.abc import Iterator
 import numpy as np
 
 _CHUNK_CHARS = 1_000_000
-_MAX_WORDS = 500_000
+#: Words kept per generation of the cache; a worker holds two.
+_MAX_WORDS = 800_000
 #: A word that ends in ASCII punctuation: two pieces for the pre-tokenizer.
 _TAILED = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^`{-~]+)")
 #: ``str.split`` takes these control characters for white space; tokenizers do not.
@@ -28,12 +29,19 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        # Lower-case all-letter words need none of the file's normalising and splitting.
+        self.plain = Tokenizer.from_file(path)
+        self.plain.normalizer = normalizers.NFC()
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
         size = self.tokenizer.get_vocab_size()
         self.ends_word = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _direct(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -41,21 +49,32 @@ class WordEncoder:
     def _learn(self, words: set[str]) -> None:
         """Add unseen words. All-letter stems are encoded in one joined text
         and cut at the tokens that end a word."""
-        known, tailed, stems = self.words, [], set()
+        known, older, tailed, stems = self.words, self.older, [], set()
+        recall = older.get
         for word in words:
-            parts = _TAILED.fullmatch(word)
+            ids = recall(word)
+            if ids is not None:
+                known[word] = ids
+                continue
+            plain = word.isalpha()
+            if plain and word.islower():
+                stems.add(word)
+                continue
+            parts = None if plain else _TAILED.fullmatch(word)
             stem, tail = parts.groups() if parts else (word, "")
             if stem.isalpha() and "Σ" not in stem:
                 stem = stem.lower()
                 tailed.append((word, stem, tail))
-                if stem not in known:
+                if stem in older:
+                    known[stem] = older[stem]
+                elif stem not in known:
                     stems.add(stem)
                 if tail and tail not in known:
                     known[tail] = self._direct(tail)
             else:
                 known[word] = self._direct(word)
         order = list(stems)
-        ids = np.array(self.tokenizer.encode(" ".join(order), add_special_tokens=False).ids, "<u4")
+        ids = np.array(self.plain.encode_batch_fast([" ".join(order)], add_special_tokens=False)[0].ids, "<u4")
         ends = np.flatnonzero(self.ends_word[ids]) + 1 if len(ids) else np.array([], int)
         if len(ends) == len(order):
             packed, last = ids.tobytes(), 0
@@ -76,14 +95,26 @@ class WordEncoder:
             while at < len(texts) and (at == start or chars + len(texts[at] or "") <= _CHUNK_CHARS):
                 chars += len(texts[at] or "")
                 at += 1
-            split = [(t or "").split() for t in texts[start:at]]
-            unseen = {w for words in split for w in words if w not in self.words}
-            if unseen:
-                if len(self.words) > _MAX_WORDS:
-                    self.words.clear()
-                    unseen = {w for words in split for w in words}
-                self._learn(unseen)
-            find = self.words.__getitem__
-            for text, words in zip(texts[start:at], split):
-                odd = text and any(c in text for c in _CONTROL_SPACES)
-                yield self._direct(text) if odd else b"".join(map(find, words))
+            yield from self._chunk([t or "" for t in texts[start:at]])
+
+    def _chunk(self, texts: list[str]) -> Iterator[bytes]:
+        """Look every word up once; only the places of unseen words are revisited."""
+        words, ends = [], []
+        for text in texts:
+            words += text.split()
+            ends.append(len(words))
+        if len(self.words) > _MAX_WORDS:
+            self.older, self.words = self.words, {}
+        found = list(map(self.words.get, words))
+        gaps, at = [], -1
+        for _ in range(found.count(None)):
+            at = found.index(None, at + 1)
+            gaps.append(at)
+        self._learn({words[i] for i in gaps})
+        for i in gaps:
+            found[i] = self.words[words[i]]
+        start = 0
+        for text, end in zip(texts, ends):
+            odd = any(c in text for c in _CONTROL_SPACES)
+            yield self._direct(text) if odd else b"".join(found[start:end])
+            start = end
