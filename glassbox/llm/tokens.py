@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 
@@ -21,6 +22,12 @@ _TAILED = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^`{-~]+)")
 _CONTROL_SPACES = "\x1c\x1d\x1e\x1f"
 
 
+def _stays_letters(word: str) -> bool:
+    """Whether normalising leaves the word all letters. Some letters lower-case or
+    decompose into a letter and a mark, which the pre-tokenizer parts."""
+    return word.isascii() or (word.isalpha() and is_normalized("NFC", word))
+
+
 class WordEncoder:
     """Encodes texts with a ``tokenizers`` file whose tokens mark word ends.
 
@@ -57,12 +64,12 @@ class WordEncoder:
                 known[word] = ids
                 continue
             plain = word.isalpha()
-            if plain and word.islower():
+            if plain and word.islower() and _stays_letters(word):
                 stems.add(word)
                 continue
             parts = None if plain else _TAILED.fullmatch(word)
             stem, tail = parts.groups() if parts else (word, "")
-            if stem.isalpha() and "Σ" not in stem:
+            if stem.isalpha() and "Σ" not in stem and _stays_letters(stem.lower()):
                 stem = stem.lower()
                 tailed.append((word, stem, tail))
                 if stem in older:

@@ -24,7 +24,7 @@ def reference():
 
 def test_word_by_word_ids_equal_whole_text_ids(spark, reference):
     texts = [r.text for r in documents(spark).collect()]
-    texts += ["it's DON'T 12.5% ab###cd <|endoftext|>x", "Å Å ﬁ ² ½ ß ſs K", "a b c\x85d", "…!?. ... 'tis rock'n'roll", "a_b_c ÇA. ΑΣ."]
+    texts += ["it's DON'T 12.5% ab###cd <|endoftext|>x", "Å Å ﬁ ² ½ ß ſs K", "a b c\x85d", "…!?. ... 'tis rock'n'roll", "a_b_c ÇA. ΑΣ.", "İx \u0958a क़ Ǆ ŉ"]
     for text, ids in zip(texts, WordEncoder(jobs.tokenizer_path()).encode(texts)):
         assert np.array_equal(np.frombuffer(ids, "<u4"), reference(text)[:-1]), text
 
