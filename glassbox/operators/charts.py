@@ -33,9 +33,7 @@ def equal_width_bins(
     max, a single bin of width 1 starting at min holds every row. Every bin
     is returned, empty ones with n = 0, together with the group's total.
     """
-    if not group_cols:
-        one = equal_width_bins(df.withColumn("_all", F.lit(0)), value, bins, ["_all"])
-        return one.drop("_all")
+    group_cols = list(group_cols or [])
     data = df.select(*[q(c) for c in group_cols], q(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
@@ -46,7 +44,15 @@ def equal_width_bins(
         "_width",
         F.when(F.col("_min") == F.col("_max"), F.lit(1.0)).otherwise((F.col("_max") - F.col("_min")) / F.lit(bins)),
     )
-    binned = data.join(stats, on=group_cols).withColumn(
+    if group_cols:
+        placed = data.join(stats, on=group_cols)
+    else:  # one range for all rows: literals instead of a join
+        bounds = stats.first().asDict()
+        kinds = {f.name: f.dataType for f in stats.schema.fields}
+        stats = stats.sparkSession.range(1).select(*[F.lit(v).cast(kinds[c]).alias(c) for c, v in bounds.items()])
+        stats = stats.where(F.col("_total") > 0)
+        placed = data.withColumns({c: F.lit(v).cast(kinds[c]) for c, v in bounds.items()})
+    binned = placed.withColumn(
         "bin",
         F.least(F.floor((F.col("_v") - F.col("_min")) / F.col("_width")), F.col("_nb") - 1).cast("int"),
     )
@@ -153,7 +159,7 @@ def gaussian_kde(df: DataFrame, columns: list[str], points: int = 200) -> DataFr
 def pairwise_regression(df: DataFrame, columns: list[str]) -> DataFrame:
     """Least-squares line of y on x and Pearson correlation for every ordered
     pair of distinct columns, from one aggregation. Slope is NULL when x is
-    constant."""
+    constant, the correlation when either is."""
     pairs = [(x, y) for x in columns for y in columns if x != y]
     aggs = []
     for i, (x, y) in enumerate(pairs):
@@ -163,7 +169,9 @@ def pairwise_regression(df: DataFrame, columns: list[str]) -> DataFrame:
             F.count(F.when(ok, F.lit(1))).alias(f"n{i}"),
             F.regr_slope(yv, xv).alias(f"s{i}"),
             F.regr_intercept(yv, xv).alias(f"b{i}"),
-            F.corr(xv, yv).alias(f"r{i}"),
+            F.try_divide(
+                F.covar_pop(xv, yv), F.stddev_pop(F.when(ok, xv)) * F.stddev_pop(F.when(ok, yv))
+            ).alias(f"r{i}"),
         ]
     one = df.agg(*aggs)
     stacked = F.explode(

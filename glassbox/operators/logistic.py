@@ -107,6 +107,8 @@ def fit_logistic(
             theta[key] = th - step
             if np.max(np.abs(step)) <= tol * (1.0 + np.max(np.abs(theta[key]))):
                 done[key] = it
+    if len(done) < len(theta):
+        raise RuntimeError(f"{len(theta) - len(done)} of {len(theta)} fits did not converge in {max_iter} Newton steps")
     return {
         key: LogisticModel(list(features), float(th[0]), th[1:].copy(), scalers[key][0], scalers[key][1], done.get(key, max_iter))
         for key, th in theta.items()
@@ -193,6 +195,8 @@ def fit_multinomial(
         theta = (th - step).reshape(k, p + 1)
         if np.max(np.abs(step)) <= tol * (1.0 + np.max(np.abs(theta))):
             break
+    else:
+        raise RuntimeError(f"the fit did not converge in {max_iter} Newton steps")
     intercept = theta[:, 0] - theta[:, 0].mean()
     coef = theta[:, 1:] - theta[:, 1:].mean(axis=0, keepdims=True)
     return MultinomialModel(list(features), list(classes), intercept, coef)

@@ -269,21 +269,32 @@ def repeated_stratified_kfold(
     return ranked.withColumn("fold", (F.col("_rank") % n_splits).cast("int")).drop("_h", "_rank")
 
 
+#: Quantile intervals of the keys, each sliced evenly, in :func:`key_rank`.
+KEY_INTERVALS = 32
+
+
 def key_rank(df: DataFrame, key: str, group_cols: list[str] | None = None, rank_col: str = "rank") -> DataFrame:
     """0-based rank of each row by its integer ``key`` within ``group_cols``.
 
-    Buckets are ``(key - min) >> s`` with ``s`` chosen for about a million
-    buckets, which is monotone in the key.
+    Buckets are equal-width slices between neighbouring quantiles of the keys,
+    so a few far-off keys leave all other rows in buckets as small as before.
     """
-    bounds = df.agg(F.min(key), F.max(key), F.count(F.lit(1))).first()
-    lo, hi, n = bounds[0], bounds[1], bounds[2]
-    if lo is None:
+    steps = [i / KEY_INTERVALS for i in range(KEY_INTERVALS + 1)]
+    edges, n = df.agg(F.percentile_approx(key, steps), F.count(key)).first()
+    if edges is None:
         return df.withColumn(rank_col, F.lit(None).cast("bigint"))
-    shift = max(0, int(hi - lo).bit_length() - bucket_bits(n))
+    edges = sorted(set(edges))
+    slices = 1 << max(0, bucket_bits(n) - KEY_INTERVALS.bit_length() + 1)
+    value = F.col(key)
+    interval, place = F.lit(-1), F.lit(0).cast("bigint")
+    for i, lo in enumerate(edges):
+        width = max(1, -(-(edges[min(i + 1, len(edges) - 1)] - lo) // slices))
+        interval = F.when(value >= lo, i).otherwise(interval)
+        place = F.when(value >= lo, F.floor((value - lo) / width)).otherwise(place)
     return exact_rank(
         df,
-        order=[F.col(key)],
-        bucket=F.shiftright(F.col(key) - F.lit(lo), shift),
+        order=[value],
+        bucket=F.struct(interval.alias("i"), place.alias("p")),
         group_cols=group_cols,
         rank_col=rank_col,
     )

@@ -266,6 +266,8 @@ def fit_fold_logits(folds: DataFrame, scalers: dict, l2: float = 1.0, max_iter:
             theta[(r, k)] = th - step
             if np.max(np.abs(step)) <= tol * (1.0 + np.max(np.abs(theta[(r, k)]))):
                 done[(r, k)] = it
+    if len(done) < len(theta):
+        raise RuntimeError(f"{len(theta) - len(done)} of {len(theta)} fits did not converge in {max_iter} Newton steps")
     return {
         key: LogisticModel(list(FEATURES), float(th[0]), th[1:].copy(), scalers[key][0], scalers[key][1], done.get(key, max_iter))
         for key, th in theta.items()
@@ -389,6 +391,38 @@ def census_background_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return chosen.select(KEY, *[z[j].alias(f"z_{f}") for j, f in enumerate(FEATURES)])
 
 
+def census_background_sample_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole train background as distinct feature rows with weights, so that
+    an explanation evaluates a repeated row once. Features are standardised over
+    all train persons."""
+    model, rows = fit_census_logit(spark, data_dir)
+    train = rows.where(F.col("split") == "train")
+    merged = train.groupBy(*[(F.col(f) + F.lit(0.0)).alias(f) for f in FEATURES]).agg(F.count(F.lit(1)).alias("weight"))
+    z = model.z_exprs()
+    return merged.select(*FEATURES, *[z[j].alias(f"z_{f}") for j, f in enumerate(FEATURES)], "weight")
+
+
+def census_importance_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficient size, permutation importance and mean absolute Shapley value of
+    each census feature, ranked side by side to show where they disagree."""
+    model, rows = fit_census_logit(spark, data_dir)
+    coefs = spark.createDataFrame([(f, abs(float(c))) for f, c in zip(FEATURES, model.coef)], "feature string, abs_coef double")
+    shuffled = census_permutation_importance_table(model, rows).groupBy("feature").agg(F.avg("importance").alias("permutation_importance"))
+    shap = census_explanations(model, rows).groupBy("feature").agg(F.avg(F.abs("shap")).alias("mean_abs_shap"))
+    scores = classification_scores(_scored(rows.where(F.col("split") == "test"), model), "label", "predicted", []).first()
+    measures = {"coef_rank": "abs_coef", "permutation_rank": "permutation_importance", "shap_rank": "mean_abs_shap"}
+    joined = coefs.join(shuffled, "feature").join(shap, "feature")
+    for rank, measure in measures.items():
+        joined = joined.withColumn(rank, F.row_number().over(Window.orderBy(F.desc(measure), "feature")).cast("int"))
+    return joined.select(
+        "feature",
+        *measures.values(),
+        *measures,
+        (F.greatest(*measures) - F.least(*measures)).alias("rank_spread"),
+        F.lit(scores["balanced_accuracy"] if scores else None).cast("double").alias("test_balanced_accuracy"),
+    )
+
+
 def census_logit_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the standardised logistic model with its test balanced
     accuracy. Also writes the cleaned rows, the cross-validated balanced

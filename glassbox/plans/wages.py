@@ -53,6 +53,7 @@ from ..sources.loaders import (
     wage_rows,
 )
 from ..sources.store import artifact_dir, write_once
+from ..sources.tables import read_table
 
 # Ridge penalty of the log-wage model: effectively unpenalised least squares.
 RIDGE_ALPHA = 1e-10
@@ -534,3 +535,8 @@ def wage_coefficient_stability_study(spark: SparkSession, data_dir: str) -> Data
     ).withColumn("alpha", F.when(F.col("variant") == "tuned_penalty", F.lit(best)).otherwise(F.lit(RIDGE_ALPHA)))
 
 
+def wage_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
+    """The first interviews by respondent, as stored, with features and target."""
+    table = read_table(spark, data_dir, "wage_survey").drop("interviewed_at", "received_at")
+    first = table.select("respondent_id").distinct().orderBy("respondent_id").limit(rows)
+    return table.join(F.broadcast(first), "respondent_id").dropDuplicates(["respondent_id"])

@@ -50,6 +50,17 @@ def dataset_tag(data_dir: str) -> str:
     return hashlib.md5(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
+def contents_tag(spark: SparkSession, data_dir: str) -> str:
+    """Changes whenever a file below ``data_dir`` is added, removed or rewritten:
+    a hash of every file's path, length and modification time."""
+    fs, hpath = _filesystem(spark, data_dir)
+    found, files = [], fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.md5("\n".join([data_dir.rstrip("/"), *sorted(found)]).encode("utf-8")).hexdigest()[:12]
+
+
 def _code_tag() -> str:
     """Hash of this package's source, so a rerun of the same code resumes
     from its committed artifacts while changed code computes afresh."""
@@ -66,9 +77,15 @@ CODE_TAG = _code_tag()
 
 
 def artifact_dir(spark: SparkSession, job: str, data_dir: str, artifact: str) -> str:
-    """Folder of one artifact of ``job`` computed from ``data_dir`` by this
-    version of the code."""
-    return f"{shared_root(spark)}/{_PACKAGE_DIR}/{CODE_TAG}/{job}/{dataset_tag(data_dir)}/{artifact}"
+    """Folder of one artifact of ``job`` computed by this version of the code
+    from the files that ``data_dir`` holds now."""
+    return f"{shared_root(spark)}/{_PACKAGE_DIR}/{CODE_TAG}/{job}/{contents_tag(spark, data_dir)}/{artifact}"
+
+
+def stream_dir(spark: SparkSession, job: str, data_dir: str, part: str) -> str:
+    """Folder of a stream's state or target. It outlives changes of the code and
+    new input files, so a restarted stream goes on where it stopped."""
+    return f"{shared_root(spark)}/{_PACKAGE_DIR}/streams/{job}/{dataset_tag(data_dir)}/{part}"
 
 
 def _filesystem(spark: SparkSession, path: str):

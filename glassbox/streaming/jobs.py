@@ -9,13 +9,16 @@ the same code runs continuously with a processing-time trigger.
 
 from __future__ import annotations
 
+import json
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from ..sources.loaders import WAGE_CATEGORICAL, WAGE_FEATURES, WAGE_KEY, latest_versions, q
 from ..sources.schemas import CENSUS_INCOME, WAGE_SURVEY
-from ..sources.store import artifact_dir, shared_root
+from ..sources.store import committed_attempt, shared_root, stream_dir, write_once
 from ..sources.tables import nan_to_null
 from .sinks import committed_batches, read_batches, write_batch
 
@@ -49,7 +52,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, schema, files_pe
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("basePath", base)
-        .parquet(f"{base}/{name}.parquet*")
+        .parquet(f"{base}/{name}.parque[t]")  # a pattern that matches this one name, file or folder
     )
 
 
@@ -86,8 +89,8 @@ def census_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume census intake as a stream and return the upserted target:
     one row per person, taken from its latest loaded version."""
     shared_root(spark)
-    checkpoint = artifact_dir(spark, "census_stream_upsert", data_dir, "checkpoint")
-    target = artifact_dir(spark, "census_stream_upsert", data_dir, "target")
+    checkpoint = stream_dir(spark, "census_stream_upsert", data_dir, "checkpoint")
+    target = stream_dir(spark, "census_stream_upsert", data_dir, "target")
     census_upsert_stream(spark, data_dir, checkpoint, target).awaitTermination()
     return census_upsert_table(spark, target)
 
@@ -135,17 +138,32 @@ def wage_scoring_stream(spark: SparkSession, data_dir: str, checkpoint: str, tar
     )
 
 
+def saved_scoring_model(spark: SparkSession, data_dir: str):
+    """The stream's ridge and category levels: fitted on the batch table when the
+    stream first starts, and read back on every later start, so that one model
+    scores all rows."""
+    from ..operators.linear import LinearModel
+    from ..plans.wages import fit_wage_ridge, wage_encoding, wage_split_rows
+
+    path = stream_dir(spark, "wage_stream_scoring", data_dir, "model")
+    if committed_attempt(spark, path) is None:
+        model, _, _, _ = fit_wage_ridge(spark, data_dir)
+        levels, _ = wage_encoding(wage_split_rows(spark, data_dir))
+        intercept, weights = model.raw_weights()
+        stored = {"features": model.features, "weights": [float(w) for w in weights], "intercept": intercept, "levels": levels}
+        write_once(spark.createDataFrame([(json.dumps(stored),)], "model string"), path)
+    stored = json.loads(spark.read.parquet(committed_attempt(spark, path)).first()["model"])
+    return LinearModel(stored["features"], np.array(stored["weights"]), stored["intercept"]), stored["levels"]
+
+
 def wage_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score wage interviews as they arrive with the log-wage ridge fitted
     on the batch table; one row per scored interview."""
-    from ..plans.wages import fit_wage_ridge, wage_encoding, wage_split_rows
-
     shared_root(spark)
-    model, _, _, _ = fit_wage_ridge(spark, data_dir)
-    levels, _ = wage_encoding(wage_split_rows(spark, data_dir))
+    model, levels = saved_scoring_model(spark, data_dir)
     job = "wage_stream_scoring"
-    checkpoint = artifact_dir(spark, job, data_dir, "checkpoint")
-    target = artifact_dir(spark, job, data_dir, "scored")
-    quarantine = artifact_dir(spark, job, data_dir, "quarantine")
+    checkpoint = stream_dir(spark, job, data_dir, "checkpoint")
+    target = stream_dir(spark, job, data_dir, "scored")
+    quarantine = stream_dir(spark, job, data_dir, "quarantine")
     wage_scoring_stream(spark, data_dir, checkpoint, target, quarantine, model, levels).awaitTermination()
     return read_batches(spark, target, SCORED_SCHEMA).dropDuplicates([WAGE_KEY])
