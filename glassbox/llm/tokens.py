@@ -15,7 +15,7 @@ import numpy as np
 
 _CHUNK_CHARS = 1_000_000
 #: Words kept per generation of the cache; a worker holds two.
-_MAX_WORDS = 800_000
+_MAX_WORDS = 400_000
 #: A word that ends in ASCII punctuation: two pieces for the pre-tokenizer.
 _TAILED = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^`{-~]+)")
 #: ``str.split`` takes these control characters for white space; tokenizers do not.
