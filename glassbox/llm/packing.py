@@ -143,14 +143,9 @@ def pack_documents(
         encoder = per_worker("encoder:" + tokenizer_path, lambda: WordEncoder(tokenizer_path))
         sequence = TaskContext.get().partitionId() << 33
 
-        def documents():
-            for batch in batches:
-                keys, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-                for doc_id, ids in zip(keys, encoder.encode(texts)):
-                    yield doc_id, ids + ending
-
+        documents = ((doc_id, ids + ending) for doc_id, ids in encoder.encode_batches(batches))
         rows = []
-        for pieces in packed_pieces(documents(), capacity, cut):
+        for pieces in packed_pieces(documents, capacity, cut):
             offset, total = 0, sum(p[3] for p in pieces)
             padded = total if total & (total - 1) == 0 else capacity
             for doc_id, ids, start, length in pieces:

@@ -115,15 +115,13 @@ def token_matrices(
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
         pieces = []
-        for batch in batches:
-            keys, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for doc_id, ids in zip(keys, encoder.encode(texts)):
-                tokens = np.frombuffer(ids + ending, "<u4")
-                for start in range(0, len(tokens), capacity):
-                    pieces.append((doc_id, start, tokens[start : start + capacity]))
-                    if len(pieces) == GROUP_PIECES:
-                        yield matrix(pieces)
-                        pieces = []
+        for doc_id, ids in encoder.encode_batches(batches):
+            tokens = np.frombuffer(ids + ending, "<u4")
+            for start in range(0, len(tokens), capacity):
+                pieces.append((doc_id, start, tokens[start : start + capacity]))
+                if len(pieces) == GROUP_PIECES:
+                    yield matrix(pieces)
+                    pieces = []
         if pieces:
             yield matrix(pieces)
 

@@ -13,7 +13,9 @@ from unicodedata import is_normalized
 
 import numpy as np
 
-_CHUNK_CHARS = 1_000_000
+_CHUNK_CHARS = 250_000
+#: Rows turned into Python texts at a time.
+_SLICE_ROWS = 200
 #: Words kept per generation of the cache; a worker holds two.
 _MAX_WORDS = 400_000
 #: A word that ends in ASCII punctuation: two pieces for the pre-tokenizer.
@@ -104,6 +106,14 @@ class WordEncoder:
                 at += 1
             yield from self._chunk([t or "" for t in texts[start:at]])
 
+    def encode_batches(self, batches: Iterator) -> Iterator[tuple]:
+        """(id, token ids) for each row of Arrow batches with an id and a text column.
+        A batch becomes Python texts slice by slice, so its texts are held only once."""
+        for batch in batches:
+            for at in range(0, batch.num_rows, _SLICE_ROWS):
+                part = batch.slice(at, _SLICE_ROWS)
+                yield from zip(part.column(0).to_pylist(), self.encode(part.column(1).to_pylist()))
+
     def _chunk(self, texts: list[str]) -> Iterator[bytes]:
         """Look every word up once; only the places of unseen words are revisited."""
         words, ends = [], []
