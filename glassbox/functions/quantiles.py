@@ -1,26 +1,29 @@
 """Exact and approximate quantiles per group, and box-plot statistics.
 
-Spark's exact ``percentile`` keeps every value of a group in one aggregation
-buffer, which breaks on a hot group, so it is used only when every group
-holds at most ``SMALL_GROUP`` values. Otherwise exact quantiles:
-
-1. sketch each group with ``percentile_approx`` (bounded memory) to get a
-   narrow value bracket around each wanted rank (groups too small for the
-   sketch's error bound use their whole range);
-2. count the rows below the bracket and rank only the rows inside it.
-
-Only a bracket of about ``6 n / accuracy`` rows is ever sorted in one task,
-however skewed the grouping key. Linear interpolation between the two order
-statistics around ``p (n - 1)`` matches the usual "linear" definition.
+Exact quantiles take the same three steps whatever a group's size:
+
+1. sketch each group with ``percentile_approx`` (bounded memory) for values just
+   below and above each wanted rank. They cut the group into buckets, and each
+   of these values is a bucket of its own;
+2. count the rows per bucket, which tells exactly which buckets hold the ranks;
+3. count the distinct values inside those buckets and cumulate the counts.
+
+The sketch only decides how even the buckets are, never the result. Tied rows
+are one counted value, so a column that is mostly zero ranks few rows. Linear
+interpolation between the two order statistics around ``p (n - 1)`` matches the
+usual "linear" definition.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Groups up to this size are ranked whole; larger ones through a bracket.
-SMALL_GROUP = 100_000
+from ..sources.store import shared_root
+
 SKETCH_ACCURACY = 100_000
 
 
@@ -28,6 +31,21 @@ def _g(group_cols: list[str]) -> list[Column]:
     return [F.col(f"`{c}`") for c in group_cols]
 
 
+def _values(df: DataFrame, value: str | Column, group_cols: list[str]) -> DataFrame:
+    """Groups and non-null values as ``_v``, checkpointed because they are read
+    several times."""
+    shared_root(df.sparkSession)
+    v = F.col(f"`{value}`") if isinstance(value, str) else value
+    return df.select(*_g(group_cols), v.cast("double").alias("_v")).where(F.col("_v").isNotNull()).checkpoint()
+
+
+def _with_group(rows: DataFrame, per_group: DataFrame, keys: list[str]) -> DataFrame:
+    """Join columns known per group; a null group matches itself."""
+    renamed = per_group.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    same = reduce(lambda a, b: a & b, [F.col(f"`{k}`").eqNullSafe(F.col(f"`_of_{k}`")) for k in keys])
+    return rows.join(renamed, same).drop(*[f"_of_{k}" for k in keys])
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str | Column,
@@ -42,81 +60,49 @@ def exact_quantiles(
     if not group_cols:
         one = exact_quantiles(df.withColumn("_all", F.lit(0)), value, ["_all"], probs, accuracy)
         return one.drop("_all")
-    v = F.col(f"`{value}`") if isinstance(value, str) else value
-    data = df.select(*_g(group_cols), v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    largest = data.groupBy(*_g(group_cols)).count().agg(F.max("count")).first()[0]
-    if largest is not None and largest <= SMALL_GROUP:
-        # Every group fits one aggregation buffer: exact percentiles directly.
-        exact = data.groupBy(*_g(group_cols)).agg(
-            F.count(F.lit(1)).alias("n"), F.percentile("_v", [float(p) for p in probs]).alias("_q")
-        )
-        wanted = F.array(*[F.lit(float(p)) for p in probs])
-        return exact.select(*_g(group_cols), "n", F.posexplode("_q").alias("_i", "q")).select(
-            *_g(group_cols), F.element_at(wanted, F.col("_i") + 1).alias("p"), "n", "q"
-        )
+    return _quantiles_of(_values(df, value, group_cols), group_cols, probs, accuracy)
+
+
+def _quantiles_of(data: DataFrame, group_cols: list[str], probs: list[float], accuracy: int) -> DataFrame:
+    groups = _g(group_cols)
     delta = 3.0 / accuracy
-    lows = [max(0.0, p - delta) for p in probs]
-    highs = [min(1.0, p + delta) for p in probs]
-    sketch = data.groupBy(*_g(group_cols)).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", lows + highs, accuracy).alias("_approx"),
-    )
-    k = len(probs)
-    # The sketch's rank error n / accuracy only brackets the wanted order
-    # statistics once 2 n / accuracy >= p + 1; smaller groups are ranked whole.
-    whole = (F.col("_n") <= SMALL_GROUP) | (F.col("_n") < 4 * accuracy)
-    targets = sketch.select(
-        *_g(group_cols),
-        "_n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("i"),
-                        F.lit(float(p)).alias("p"),
-                        F.when(whole, F.lit(float("-inf")))
-                        .otherwise(F.col("_approx")[i])
-                        .alias("lo"),
-                        F.when(whole, F.lit(float("inf")))
-                        .otherwise(F.col("_approx")[k + i])
-                        .alias("hi"),
-                    )
-                    for i, p in enumerate(probs)
-                ]
-            )
-        ).alias("_t"),
-    ).select(
-        *_g(group_cols),
-        "_n",
-        F.col("_t.p").alias("p"),
-        F.col("_t.lo").alias("_lo"),
-        F.col("_t.hi").alias("_hi"),
-        F.floor(F.col("_t.p") * (F.col("_n") - 1)).cast("bigint").alias("_k0"),
-        F.ceil(F.col("_t.p") * (F.col("_n") - 1)).cast("bigint").alias("_k1"),
-        (F.col("_t.p") * (F.col("_n") - 1) - F.floor(F.col("_t.p") * (F.col("_n") - 1))).alias("_frac"),
-    )
-    keys = [*group_cols, "p"]
-    joined = data.join(targets, on=group_cols)
-    below = joined.groupBy(*_g(keys)).agg(F.sum(F.when(F.col("_v") < F.col("_lo"), 1).otherwise(0)).alias("_below"))
-    within = Window.partitionBy(*_g(keys)).orderBy("_v")
-    bracket = (
-        joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        .withColumn("_rn", F.row_number().over(within))
-        .join(below, on=keys)
-        .withColumn("_rank", F.col("_below") + F.col("_rn") - 1)
-        .where((F.col("_rank") == F.col("_k0")) | (F.col("_rank") == F.col("_k1")))
-    )
-    picked = bracket.groupBy(*_g(keys)).agg(
-        F.first("_n").alias("n"),
-        F.max(F.when(F.col("_rank") == F.col("_k0"), F.col("_v"))).alias("_v0"),
-        F.max(F.when(F.col("_rank") == F.col("_k1"), F.col("_v"))).alias("_v1"),
-        F.first("_frac").alias("_frac"),
+    around = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-delta, delta)})
+    edges = data.groupBy(*groups).agg(F.percentile_approx("_v", around, accuracy).alias("_edges"))
+    passed = [(F.col("_edges")[i] < F.col("_v")).cast("int") + (F.col("_edges")[i] <= F.col("_v")).cast("int") for i in range(len(around))]
+    placed = _with_group(data, edges, group_cols).select(*groups, "_v", reduce(add, passed).alias("_bucket"))
+
+    ranks = [(float(p), F.lit(float(p)) * (F.col("n") - 1)) for p in probs]
+    ends = [end(rank).cast("bigint") for _, rank in ranks for end in (F.floor, F.ceil)]
+
+    def holds(rank: Column) -> Column:
+        return (rank >= F.col("_before")) & (rank < F.col("_before") + F.col("_count"))
+
+    whole = Window.partitionBy(*groups)
+    earlier = whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (
+        placed.groupBy(*groups, "_bucket")
+        .agg(F.count(F.lit(1)).alias("_count"))
+        .withColumn("n", F.sum("_count").over(whole))
+        .withColumn("_before", F.coalesce(F.sum("_count").over(earlier), F.lit(0)))
+        .where(reduce(lambda a, b: a | b, map(holds, ends)))
+        .select(*groups, "_bucket", "n", F.col("_before").alias("_start"))
     )
-    return picked.select(
-        *_g(keys),
-        "n",
-        (F.col("_v0") + F.col("_frac") * (F.col("_v1") - F.col("_v0"))).alias("q"),
+    smaller = Window.partitionBy(*groups, "_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    counted = (
+        _with_group(placed, buckets, [*group_cols, "_bucket"])
+        .groupBy(*groups, "_bucket", "n", "_start", "_v")
+        .agg(F.count(F.lit(1)).alias("_count"))
+        .withColumn("_before", F.col("_start") + F.coalesce(F.sum("_count").over(smaller), F.lit(0)))
     )
+    found = counted.groupBy(*groups, "n").agg(*[F.max(F.when(holds(end), F.col("_v"))).alias(f"_at{i}") for i, end in enumerate(ends)])
+    rows = [
+        F.struct(
+            F.lit(p).alias("p"),
+            (F.col(f"_at{2 * i}") + (rank - F.floor(rank)) * (F.col(f"_at{2 * i + 1}") - F.col(f"_at{2 * i}"))).alias("q"),
+        )
+        for i, (p, rank) in enumerate(ranks)
+    ]
+    return found.select(*groups, "n", F.explode(F.array(*rows)).alias("_r")).select(*groups, "_r.p", "n", "_r.q")
 
 
 def exact_quantile_columns(
@@ -129,8 +115,12 @@ def exact_quantile_columns(
     if not group_cols:
         one = exact_quantile_columns(df.withColumn("_all", F.lit(0)), value, ["_all"], probs)
         return one.drop("_all")
+    return _columns_of(_values(df, value, group_cols), group_cols, probs)
+
+
+def _columns_of(data: DataFrame, group_cols: list[str], probs: dict[str, float]) -> DataFrame:
     names = list(probs)
-    long = exact_quantiles(df, value, group_cols, [probs[n] for n in names])
+    long = _quantiles_of(data, group_cols, [probs[n] for n in names], SKETCH_ACCURACY)
     aggs = [F.max(F.when(F.col("p") == F.lit(float(probs[n])), F.col("q"))).alias(n) for n in names]
     return long.groupBy(*_g(group_cols)).agg(F.max("n").alias("n"), *aggs)
 
@@ -146,9 +136,8 @@ def box_stats(
     quartiles, the number of outliers beyond them, mean and sample sd."""
     if not group_cols:
         return box_stats(df.withColumn("_all", F.lit(0)), value, ["_all"], whis).drop("_all")
-    v = F.col(f"`{value}`") if isinstance(value, str) else value
-    data = df.select(*_g(group_cols), v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    quart = exact_quantile_columns(data, "_v", group_cols, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    data = _values(df, value, group_cols)
+    quart = _columns_of(data, group_cols, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     fenced = quart.withColumn("_lo", F.col("q1") - F.lit(whis) * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + F.lit(whis) * (F.col("q3") - F.col("q1"))
     )

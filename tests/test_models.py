@@ -58,9 +58,8 @@ def test_multinomial_fit_is_stationary_and_centred(spark, tiny):
     assert abs(model.intercept.sum()) < 1e-9 and np.all(np.abs(model.coef.sum(0)) < 1e-9)
 
 
-@pytest.mark.parametrize("small_group,accuracy", [(100_000, 100_000), (5, 100_000), (5, 50)])
-def test_exact_quantiles_match_numpy(spark, monkeypatch, small_group, accuracy):
-    monkeypatch.setattr(Q, "SMALL_GROUP", small_group)
+@pytest.mark.parametrize("accuracy", [100_000, 50, 4])
+def test_exact_quantiles_match_numpy(spark, accuracy):
     rng = np.random.default_rng(5)
     vals = np.round(rng.normal(size=3000) * 3, 1)
     groups = rng.integers(0, 4, size=3000)
@@ -75,6 +74,18 @@ def test_exact_quantiles_match_numpy(spark, monkeypatch, small_group, accuracy):
     assert not any(k[0] == 9 for k in got)
 
 
+def test_quantiles_of_mostly_tied_values_and_of_a_null_group(spark):
+    tied = spark.range(20_000).select(
+        F.when(F.col("id") % 2 == 0, F.lit("a")).alias("g"),
+        F.when(F.col("id") % 20 < 18, 0.0).otherwise(F.col("id") - 10_000.0).alias("v"),
+    )
+    got = {(r["g"], r["p"]): (r["n"], r["q"]) for r in Q.exact_quantiles(tied, "v", ["g"], [0.01, 0.5, 0.97]).collect()}
+    rows = tied.toPandas()
+    for g, part in (("a", rows[rows.g == "a"].v), (None, rows[rows.g.isna()].v)):
+        for p in (0.01, 0.5, 0.97):
+            assert got[(g, p)] == (10_000, pytest.approx(np.quantile(part, p)))
+
+
 def test_stratified_quotas_largest_remainder():
     q = stratified_quotas({0: 7, 1: 3, 2: 5}, 4)
     assert sum(q.values()) == 4
