@@ -22,6 +22,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from ..functions.keyed import keyed_hash
 from ..functions.metrics import regression_scores
 from ..functions.quantiles import approx_quantile_columns, box_stats
 from ..operators import charts
@@ -31,8 +32,10 @@ from ..operators.encoding import (
     feature_lineage,
     one_hot_exprs,
     one_hot_features,
+    ordinal_expr,
     passthrough_features,
 )
+from ..operators.exact_tree import exact_regression_tree
 from ..operators.linear import (
     LinearModel,
     Moments,
@@ -43,6 +46,7 @@ from ..operators.linear import (
     moments_table,
     r2_from_moments,
 )
+from ..operators.product_shapley import background_products, explain_products
 from ..operators.splits import holdout_split, repeated_kfold
 from ..sources.loaders import (
     WAGE_CATEGORICAL,
@@ -236,44 +240,54 @@ SHAP_BACKGROUND_ROWS = 100
 
 
 def wage_exact_shap_sampled_background(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact Shapley values (all 2^10 coalitions of the raw columns; a
-    category's indicators move together) of the log-wage ridge for each
-    held-out interview, against 100 train rows chosen by smallest keyed
-    hash. The background and model travel with the task closure; the test
-    rows stream through Arrow batches."""
-    from ..functions.keyed import keyed_hash
-    from ..operators.treeshap import exact_shapley, spread
+    """Exact Shapley values (a category's indicators move together) of the
+    log-wage ridge for each held-out interview, against 100 train rows chosen
+    by smallest keyed hash.
 
+    The predictor is a sum over the raw columns, so a column's value over all
+    coalitions is its own term minus that term's background mean."""
     model, design, features, _ = fit_wage_ridge(spark, data_dir)
-    names = [f.name for f in features]
-    groups = [[j for j, f in enumerate(features) if f.source_column == c] for c in EXPLAINED_COLUMNS]
     train = design.where(F.col("split") == "train").withColumn("_h", keyed_hash(WAGE_KEY, 42, "background"))
-    bg = np.array(
-        [[r[n] for n in names] for r in train.orderBy("_h", WAGE_KEY).limit(SHAP_BACKGROUND_ROWS).collect()], dtype=float
-    )
-    b0, w = model.raw_weights()
+    terms = wage_terms(model, features)
+    drawn = train.orderBy("_h", WAGE_KEY).limit(SHAP_BACKGROUND_ROWS)
+    means = drawn.agg(*[F.avg(term).alias(c) for c, term in terms.items()]).first()
+    values = [
+        F.struct(F.lit(c).alias("column"), (term - F.lit(means[c])).alias("shap")) for c, term in terms.items()
+    ]
+    test = design.where(F.col("split") == "test")
+    return test.select(WAGE_KEY, F.explode(F.array(*values)).alias("_e")).select(WAGE_KEY, "_e.column", "_e.shap")
 
-    def predict(x):
-        return b0 + x @ w
 
-    test = spread(design.where(F.col("split") == "test").select(WAGE_KEY, *names))
-    schema = "respondent_id bigint, column string, shap double"
+def wage_terms(model: LinearModel, features: list[EncodedFeature]) -> dict[str, Column]:
+    """What each raw column adds to the log-wage predictor."""
+    _, weights = model.raw_weights()
+    return {
+        c: sum((F.lit(float(w)) * q(f.name) for f, w in zip(features, weights) if f.source_column == c), F.lit(0.0))
+        for c in EXPLAINED_COLUMNS
+    }
 
-    def run(batches):
-        import pandas as pd
 
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = pdf[names].to_numpy(dtype=float)
-            phi, _ = exact_shapley(x, bg, np.ones(len(bg)), groups, predict)
-            keys = pdf[WAGE_KEY].tolist()
-            yield pd.DataFrame(
-                [(keys[i], c, float(phi[i, j])) for i in range(len(keys)) for j, c in enumerate(EXPLAINED_COLUMNS)],
-                columns=["respondent_id", "column", "shap"],
-            )
+def wage_dollar_exact_shap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What moved each held-out interview's predicted wage, in dollars per hour:
+    exact Shapley values against all train rows. Dollars are a power of the
+    linear predictor and so a product of one factor per raw column."""
+    model, design, features, _ = fit_wage_ridge(spark, data_dir)
+    factors = design.select(
+        WAGE_KEY, "split", *[F.pow(F.lit(10.0), term).alias(c) for c, term in wage_terms(model, features).items()]
+    )
+    background = background_products(factors.where(F.col("split") == "train"), EXPLAINED_COLUMNS)
+    test = factors.where(F.col("split") == "test")
+    return explain_products(test, WAGE_KEY, EXPLAINED_COLUMNS, 10.0 ** model.raw_weights()[0], background)
+
 
-    return test.mapInPandas(run, schema)
+def wage_regression_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nodes of one regression tree of depth four that explains hourly wages:
+    the numbers behind a tree diagram. Categories are coded by their sorted
+    train levels."""
+    train = wage_split_rows(spark, data_dir).where(F.col("split") == "train")
+    levels = category_levels(train, WAGE_CATEGORICAL)
+    coded = train.select(*[ordinal_expr(c, levels[c]).alias(c) for c in WAGE_CATEGORICAL], *WAGE_NUMERIC, "WAGE")
+    return exact_regression_tree(coded, [*WAGE_CATEGORICAL, *WAGE_NUMERIC], "WAGE", max_depth=4)
 
 
 # ---------------------------------------------------------------- chart statistics
