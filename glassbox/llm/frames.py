@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 import types
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +38,13 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def in_slices(column, rows: int = 200) -> Iterator[list]:
+    """An Arrow column as Python lists of a few rows, so that a batch's texts are
+    not held twice."""
+    for at in range(0, len(column), rows):
+        yield column.slice(at, rows).to_pylist()
+
+
 def per_worker(key: str, make: Callable):
     """An object that lives as long as the Python worker process, so that tasks
     which reuse the worker do not load a tokenizer or refill a cache again."""

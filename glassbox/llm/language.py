@@ -8,12 +8,14 @@ down to one.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .frames import staged
+from .frames import in_slices, staged
 
 MAX_GRAM = 5
 _MAX_CACHED = 400_000
@@ -57,7 +59,7 @@ class LanguageModel:
             score = self.word_score(word)
             self.scores[row] = (*score, 1.0) if score is not None else 0.0
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
+    def predict(self, texts: Iterable[str | None]) -> tuple[list[str], list[float]]:
         """Language and probability of each text; ``und`` with 0 without any letter."""
         languages, chances = [], []
         for text in texts:
@@ -138,7 +140,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches):
         own = LanguageModel(*shared.value)
         for batch in batches:
-            languages, chances = own.predict(batch.column(1).to_pylist())
+            languages, chances = own.predict(chain.from_iterable(in_slices(batch.column(1))))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(languages, pa.string()), pa.array(chances, pa.float64())],
                 ["doc_id", "lang_pred", "score"],
@@ -169,7 +171,7 @@ def keep_identified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
     def keep(batches):
         own = LanguageModel(*shared.value)
         for batch in batches:
-            languages, chances = own.predict(batch.column(text).to_pylist())
+            languages, chances = own.predict(chain.from_iterable(in_slices(batch.column(text))))
             yield batch.filter(pa.array([l != "und" and c >= least_score for l, c in zip(languages, chances)], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

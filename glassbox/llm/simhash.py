@@ -57,11 +57,12 @@ def fingerprints_of(texts: list[str | None], shingle: int) -> np.ndarray:
 def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
     """(doc_id, stamp, fingerprint) of every row."""
     import pyarrow as pa
+    import pyarrow.compute as pc
 
     def compute(batches):
         for batch in batches:
             texts, at, done = batch.column(2), 0, []
-            sizes = np.array([len(t) if t is not None else 0 for t in texts.to_pylist()])
+            sizes = np.array(pc.fill_null(pc.binary_length(texts), 0), np.int64)
             while at < len(sizes):
                 n = max(1, int(np.searchsorted(np.cumsum(sizes[at:]), _CHUNK_CHARS)))
                 done.append(fingerprints_of(texts.slice(at, n).to_pylist(), shingle))

@@ -42,7 +42,8 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         # Lower-case all-letter words need none of the file's normalising and splitting.
-        self.plain = Tokenizer.from_file(path)
+        # Both share one vocabulary in memory.
+        self.plain = Tokenizer(self.tokenizer.model)
         self.plain.normalizer = normalizers.NFC()
         self.plain.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
