@@ -15,8 +15,10 @@ explained row needs only its relation to each leaf's box:
   it, j gets val (o_j - z_j) sum_s c_s s! (d-1-s)! / d!, where c_s is the
   coefficient of t^s in prod_{k != j} (z_k + o_k t).
 
-The leaves (model-sized) and a bounded background travel with the task
-closure; the explained rows stream through ``mapInPandas`` with no shuffle.
+A row matters to a leaf only through which of its bounds it satisfies, and a
+leaf of depth d has at most 2^d such patterns. Values are computed per pattern
+and looked up per row, and a background is a count of patterns per leaf, so
+neither the explained rows nor the background add to the cost of a value.
 """
 
 from __future__ import annotations
@@ -82,12 +84,55 @@ def _satisfies(x: np.ndarray, leaf: Leaf) -> np.ndarray:
     return (v > leaf.lower) & (v <= leaf.upper)
 
 
-def interventional_tree_shap(x: np.ndarray, background: np.ndarray, weights: np.ndarray, leaves: list[Leaf]):
-    """(phi [n, p], base value) against a weighted background."""
-    n, p = x.shape
-    phi = np.zeros((n, p))
-    w = weights / weights.sum()
-    base = 0.0
+def _patterns(x: np.ndarray, leaf: Leaf) -> np.ndarray:
+    """Which of the leaf's bounds each row satisfies, as the bits of a number."""
+    return _satisfies(x, leaf) @ (1 << np.arange(leaf.features.size, dtype=np.int64))
+
+
+def _bits(patterns: np.ndarray, leaf: Leaf) -> np.ndarray:
+    return (patterns[:, None] >> np.arange(leaf.features.size)) & 1 == 1
+
+
+def background_patterns(background: np.ndarray, weights: np.ndarray, leaves: list[Leaf]) -> list[tuple]:
+    """Per leaf, the patterns of the background rows and their weights."""
+    out = []
+    for leaf in leaves:
+        patterns, where = np.unique(_patterns(background, leaf), return_inverse=True)
+        out.append((patterns, np.bincount(where, weights)))
+    return out
+
+
+def count_background_patterns(df: DataFrame, feature_cols: list[str], leaves: list[Leaf]) -> list[tuple]:
+    """``background_patterns`` of all rows of ``df``, each with weight one.
+
+    Tasks count patterns per leaf, so a background of any length becomes a
+    table no larger than the model times the patterns of one leaf.
+    """
+
+    def count(batches):
+        import pandas as pd
+
+        totals: dict = {}
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=float)
+            for i, (patterns, n) in enumerate(background_patterns(x, np.ones(len(x)), leaves)):
+                for pattern, size in zip(patterns.tolist(), n.tolist()):
+                    totals[i, pattern] = totals.get((i, pattern), 0) + int(size)
+        yield pd.DataFrame([(i, p, n) for (i, p), n in totals.items()], columns=["leaf", "pattern", "n"]).astype("int64")
+
+    rows = df.select(*[F.col(f"`{c}`").cast("double") for c in feature_cols])
+    counted = rows.mapInPandas(count, "leaf bigint, pattern bigint, n bigint").groupBy("leaf", "pattern").agg(F.sum("n").alias("n"))
+    found: list[tuple[list, list]] = [([], []) for _ in leaves]
+    for leaf, pattern, n in counted.collect():
+        found[leaf][0].append(pattern)
+        found[leaf][1].append(n)
+    return [(np.array(patterns, np.int64), np.array(n, float)) for patterns, n in found]
+
+
+def interventional_tree_shap(x: np.ndarray, background: list[tuple], leaves: list[Leaf]):
+    """(phi [n, p], base value) against background patterns. Rows that satisfy the
+    same bounds of a leaf get the same values from it, computed once."""
+    phi, base = np.zeros(x.shape), 0.0
     depth = max((leaf.features.size for leaf in leaves), default=0)
     fact = [math.factorial(i) for i in range(2 * depth + 2)]
     # Shapley weight of a feature only x satisfies (table_a) or only the
@@ -100,57 +145,54 @@ def interventional_tree_shap(x: np.ndarray, background: np.ndarray, weights: np.
                 table_a[aa, cc] = fact[aa - 1] * fact[cc] / fact[aa + cc]
             if cc > 0:
                 table_b[aa, cc] = fact[aa] * fact[cc - 1] / fact[aa + cc]
-    for leaf in leaves:
-        if leaf.features.size == 0:
-            phi_base = leaf.value
-            base += phi_base
-            continue
-        sx = _satisfies(x, leaf)
-        sb = _satisfies(background, leaf)
-        base += leaf.value * float(np.dot(w, sb.all(axis=1)))
+    for leaf, (others, weights) in zip(leaves, background):
+        w = weights / weights.sum()
+        sb = _bits(others, leaf)
+        base += leaf.value * float(w[sb.all(axis=1)].sum())
+        patterns, where = np.unique(_patterns(x, leaf), return_inverse=True)
+        sx = _bits(patterns, leaf)
         only_x = sx[:, None, :] & ~sb[None, :, :]
         only_b = ~sx[:, None, :] & sb[None, :, :]
-        dead = (~sx[:, None, :] & ~sb[None, :, :]).any(axis=2)
-        a = only_x.sum(axis=2)
-        c = only_b.sum(axis=2)
-        total = a + c
-        wa = table_a[a, c]
-        wb = table_b[a, c]
-        live = (~dead) & (total > 0)
-        contrib = (only_x * (wa * live)[:, :, None] - only_b * (wb * live)[:, :, None]) * w[None, :, None]
-        phi[:, leaf.features] += leaf.value * contrib.sum(axis=1)
+        live = (sx[:, None, :] | sb[None, :, :]).all(axis=2) * w
+        a, c = only_x.sum(axis=2), only_b.sum(axis=2)
+        parts = only_x * (table_a[a, c] * live)[:, :, None] - only_b * (table_b[a, c] * live)[:, :, None]
+        phi[:, leaf.features] += leaf.value * parts.sum(axis=1)[where]
     return phi, base
 
 
 def path_dependent_tree_shap(x: np.ndarray, leaves: list[Leaf]):
     """(phi [n, p], base value) following covers for absent features."""
-    n, p = x.shape
-    phi = np.zeros((n, p))
-    base = 0.0
+    phi, base = np.zeros(x.shape), 0.0
     for leaf in leaves:
-        d = leaf.features.size
-        z = leaf.cover_ratio
+        d, z = leaf.features.size, leaf.cover_ratio
         base += leaf.value * float(np.prod(z))
         if d == 0:
             continue
-        o = _satisfies(x, leaf).astype(float)
-        coef_w = np.array([math.factorial(s) * math.factorial(d - 1 - s) / math.factorial(d) for s in range(d)])
+        patterns, where = np.unique(_patterns(x, leaf), return_inverse=True)
+        o = _bits(patterns, leaf).astype(float)
+        sizes = np.array([math.factorial(s) * math.factorial(d - 1 - s) / math.factorial(d) for s in range(d)])
+        parts = np.zeros(o.shape)
         for j in range(d):
-            poly = np.zeros((n, d))
+            poly = np.zeros((len(o), d))
             poly[:, 0] = 1.0
-            deg = 0
             for k in range(d):
-                if k == j:
-                    continue
-                new = poly * z[k]
-                new[:, 1:] += poly[:, :-1] * o[:, k : k + 1]
-                poly = new
-                deg += 1
-            total = poly @ coef_w
-            phi[:, leaf.features[j]] += leaf.value * (o[:, j] - z[j]) * total
+                if k != j:
+                    longer = poly * z[k]
+                    longer[:, 1:] += poly[:, :-1] * o[:, k : k + 1]
+                    poly = longer
+            parts[:, j] = (o[:, j] - z[j]) * (poly @ sizes)
+        phi[:, leaf.features] += leaf.value * parts[where]
     return phi, base
 
 
+def predict_leaves(x: np.ndarray, leaves: list[Leaf]) -> np.ndarray:
+    """Ensemble predictions: the sum of the leaves each row falls in."""
+    total = np.zeros(len(x))
+    for leaf in leaves:
+        total += leaf.value * _satisfies(x, leaf).all(axis=1)
+    return total
+
+
 def exact_shapley(x: np.ndarray, background: np.ndarray, weights: np.ndarray, groups: list[list[int]], predict):
     """Exact Shapley values of ``predict`` over feature groups (all 2^g
     coalitions): v(S) = weighted mean over background rows b of predict
@@ -182,12 +224,9 @@ def exact_shapley(x: np.ndarray, background: np.ndarray, weights: np.ndarray, gr
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Hash-repartition rows that sit in fewer partitions than there are
-    cores, so compute-heavy Python tasks use the whole cluster."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    """Deal slim rows evenly over all cores ahead of compute-heavy Python tasks."""
+    spark = df.sparkSession
+    return df.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def explain_rows(
@@ -211,13 +250,17 @@ def explain_rows(
                 continue
             x = pdf[feature_cols].to_numpy(dtype=float)
             phi, base, pred = explain(x)
-            rows = []
-            keys = pdf[key].tolist()
-            for i in range(len(pdf)):
-                for j, name in enumerate(output_names):
-                    val = float(x[i, j]) if grouped_values else None
-                    rows.append((keys[i], name, val, float(phi[i, j]), float(base), float(pred[i])))
-            yield pd.DataFrame(rows, columns=[key, "feature", "value", "shap", "base_value", "prediction"])
+            width = len(output_names)
+            yield pd.DataFrame(
+                {
+                    key: pdf[key].repeat(width).to_numpy(),
+                    "feature": np.tile(np.array(output_names, dtype=object), len(pdf)),
+                    "value": x.ravel() if grouped_values else np.full(len(pdf) * width, None),
+                    "shap": phi.ravel(),
+                    "base_value": float(base),
+                    "prediction": np.repeat(pred, width),
+                }
+            )
 
     schema = f"`{key}` {key_type}, feature string, value double, shap double, base_value double, prediction double"
     return projected.mapInPandas(run, schema)

@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from glassbox.operators.treeshap import (
+    background_patterns,
+    count_background_patterns,
     exact_shapley,
     interventional_tree_shap,
     leaves_from_nodes,
@@ -79,7 +81,7 @@ def test_interventional_tree_shap_equals_exact_shapley():
             total += leaf.value * ((v > leaf.lower) & (v <= leaf.upper)).all(axis=1)
         return total
 
-    phi, base = interventional_tree_shap(x, bg, np.ones(len(bg)), leaves)
+    phi, base = interventional_tree_shap(x, background_patterns(bg, np.ones(len(bg)), leaves), leaves)
     ephi, ebase = exact_shapley(x, bg, np.ones(len(bg)), [[0], [1]], predict)
     np.testing.assert_allclose(phi, ephi, atol=1e-9)
     assert base == pytest.approx(ebase)
@@ -112,13 +114,63 @@ def test_interventional_tree_shap_on_mllib_forest_is_exact(spark):
         return total
 
     bg, pts = x[:40], x[100:110]
-    phi, base = interventional_tree_shap(pts, bg, np.ones(40), leaves)
+    phi, base = interventional_tree_shap(pts, background_patterns(bg, np.ones(40), leaves), leaves)
     ephi, ebase = exact_shapley(pts, bg, np.ones(40), [[0], [1], [2]], predict)
     np.testing.assert_allclose(phi, ephi, atol=1e-9)
     pphi, pbase = path_dependent_tree_shap(pts, leaves)
     np.testing.assert_allclose(pphi.sum(1) + pbase, predict(pts), atol=1e-9)
 
 
+def test_background_patterns_counted_in_tasks_equal_those_in_memory(spark):
+    leaves = _toy_tree()
+    bg = np.random.default_rng(3).integers(0, 2, size=(50, 2)).astype(float)
+    df = spark.createDataFrame([tuple(map(float, r)) for r in bg], "a double, b double").repartition(3)
+    for (patterns, n), (other, m) in zip(
+        count_background_patterns(df, ["a", "b"], leaves), background_patterns(bg, np.ones(50), leaves), strict=True
+    ):
+        order = np.argsort(patterns)
+        np.testing.assert_array_equal(patterns[order], other)
+        np.testing.assert_array_equal(n[order], m)
+
+
+def test_explainers_suit_model_and_background(spark, tiny):
+    from glassbox.plans import explainers
+
+    with pytest.raises(ValueError, match="without a background"):
+        explainers.choose_method("trees", False, interventional=True)
+    with pytest.raises(ValueError, match="without a background"):
+        explainers.choose_method("function", False)
+    report = explainers.explainer_choice_report(spark, tiny).toPandas().set_index("request")
+    assert report.method.to_dict() == {
+        "census_logit": "linear",
+        "wage_trees_background": "tree_interventional",
+        "wage_trees": "tree_path_dependent",
+        "wage_trees_forced": None,
+        "wage_function": "exact",
+    }
+    done = report[report.accepted]
+    assert len(done) == 4 and (done.n_explained > 0).all() and (done.max_gap <= 1e-9).all()
+    assert report.n_explained["wage_trees_forced"] == 0
+
+
+def test_permuted_rows_shuffle_one_column_and_keep_its_type(spark):
+    from glassbox.operators.permutation import permuted_rows
+
+    rows = spark.createDataFrame([(i, i % 5, None if i == 3 else f"t{i}", i / 7) for i in range(60)], "k long, a int, b string, c double")
+    out = permuted_rows(rows, "k", ["a", "b", "c"], 2)
+    assert [f.dataType for f in out.schema][:4] == [f.dataType for f in rows.schema]
+    before = {r["k"]: r for r in rows.collect()}
+    found = {}
+    for r in out.collect():
+        found.setdefault((r["feature"], r["repeat"]), []).append(r)
+    assert len(found) == 6
+    for (feature, _), group in found.items():
+        assert sorted(r["k"] for r in group) == list(range(60))
+        assert sorted(str(r[feature]) for r in group) == sorted(str(r[feature]) for r in before.values())
+        assert any(r[feature] != before[r["k"]][feature] for r in group)
+        assert all(r[c] == before[r["k"]][c] for r in group for c in "abc" if c != feature)
+
+
 def test_census_explanation_views_keep_their_laws(spark, tiny):
     model, rows = census.fit_census_logit(spark, tiny)
     expl = census.census_explanations(model, rows)
