@@ -32,29 +32,39 @@ _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd lab
 _PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th tr tbody thead".split()) | _INLINE
 #: Elements that never hold the article.
 _APART = set("nav footer aside form button select option menu dialog svg canvas object audio video head".split()) | _RAW
-#: Words in class, id or role that say the same.
-_APART_NAMES = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|newsletter|subscribe|popup|modal|side-?bar|"
+_APART_WORD = (
+    r"(?:ads?|advert[a-z]*+|sponsor[a-z]*+|promo[a-z]*+|banner|cookies?|consent|gdpr|notice|newsletter|subscribe|popup|modal|side-?bar|"
     r"menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|site-?header|page-?header|comments?|disqus|respond|replies|related|share|sharing|social|"
-    r"complementary|contentinfo|search|login|widget)(?![a-z])"
+    r"complementary|contentinfo|search|login|widgets?)(?![a-z])"
+)
+#: Names in class, id or role that say the same. A name counts as a whole: sidebar
+#: and sidebar-area are side bars, has-sidebar and comments-open describe a layout.
+_APART_NAMES = re.compile(
+    r"(?<!\S)(?:(?:site|page|main|post|entry|primary|secondary|top|bottom)[-_]+)?" + _APART_WORD + r"(?:[-_\d]++(?:" + _APART_WORD + r"|"
+    r"(?:area|bar|block|box|buttons?|container|form|icons?|inner|items?|links?|list|posts?|section|slot|title|wrap|wrapper)(?![a-z]))?)*+(?!\S)"
 )
 #: An open element of these ends where the next one starts.
 _CLOSES_ITSELF = {"p", "li", "dt", "dd", "option", "tr", "td", "th"}
 
 
 class Element:
-    """A node with its tag, naming attributes and children (elements and strings)."""
+    """A node with its tag, naming attributes and children (elements and strings).
+
+    ``holds`` says that it is or contains the page's own content, whatever its names.
+    """
 
-    __slots__ = ("tag", "names", "hidden", "children")
+    __slots__ = ("tag", "names", "hidden", "holds", "children")
 
     def __init__(self, tag: str, names: str = "", hidden: bool = False):
         self.tag, self.names, self.hidden, self.children = tag, names, hidden, []
+        self.holds = tag in ("html", "body", "main")
 
 
 def parse(html: str) -> Element:
     """A forgiving tree: unknown end tags are ignored, open elements end with the page."""
     root = Element("html")
     stack, at, size = [root], 0, len(html)
+    held = set()
     while at < size:
         start = html.find("<", at)
         match = _MARKUP.match(html, start) if start >= 0 else None
@@ -83,6 +93,8 @@ def parse(html: str) -> Element:
         names = " ".join(filter(None, (x for found in _NAMES.findall(attributes) for x in found))).lower() if attributes else ""
         element = Element(tag, names, bool(attributes) and bool(_HIDDEN.search(attributes)))
         stack[-1].children.append(element)
+        if tag == "article" or is_main(element):
+            _mark_content(element, stack, held)
         if tag in _RAW:
             close = re.compile(rf"</{re.escape(tag)}(?=[\s/>]|\Z)[^>]*(?:>|\Z)", re.I).search(html, at)
             at = close.end() if close else size
@@ -91,6 +103,24 @@ def parse(html: str) -> Element:
     return root
 
 
+def is_main(element: Element) -> bool:
+    return element.tag == "main" or element.names == "main"
+
+
+def _mark_content(element: Element, around: list[Element], held: set[str]) -> None:
+    """Note that an article or main element, and what is around the page's first
+    one, holds content. Later articles in a part named comments or related stay
+    in it, and so does an article inside another one: it is a comment."""
+    if any(e.hidden or e.tag in _APART for e in around):
+        return
+    kind = "main" if is_main(element) else "article"
+    element.holds = kind == "main" or all(e.tag != "article" for e in around)
+    if kind not in held and not element.hidden:
+        held.add(kind)
+        for outer in around:
+            outer.holds = True
+
+
 def _find(root: Element, wanted) -> list[Element]:
     """Topmost elements that ``wanted`` takes, in page order."""
     found, stack = [], [root]
@@ -105,14 +135,16 @@ def _find(root: Element, wanted) -> list[Element]:
 
 def apart(element: Element) -> bool:
     """Whether markup itself sets the element apart from the article."""
-    return element.hidden or element.tag in _APART or bool(element.names) and bool(_APART_NAMES.search(element.names))
+    if element.hidden or element.tag in _APART:
+        return True
+    return bool(element.names) and not element.holds and bool(_APART_NAMES.search(element.names))
 
 
 def article_roots(root: Element) -> list[Element]:
     """The page's article elements, else its main element, else its body."""
     for wanted in (
         lambda e: e.tag == "article",
-        lambda e: e.tag == "main" or e.names == "main",
+        is_main,
         lambda e: e.tag == "body",
     ):
         if found := _find(root, wanted):

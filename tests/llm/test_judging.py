@@ -92,5 +92,21 @@ def test_copied_pages_keep_their_text(spark):
     assert {r.text for r in got.collect()} == {"The same story"}
 
 
+def test_layout_names_do_not_hide_the_article():
+    """Made-up pages whose outer elements are named after the parts beside the article."""
+    story = "<article class='post comments-open'><h1>Head</h1><p>Story</p></article>"
+    for page in (
+        f"<html class='has-sidebar'><body class='sidebar has-sidebar'>{story}</body></html>",
+        f"<body><div class='nav-below-header'>{story}</div></body>",
+        f"<body><div id='widget'><main class='search'>{story}</main></div></body>",
+        "<body><article class='share'><h1>Head</h1><p>Story</p></article></body>",
+        "<body class='footer-widgets'><div class='has-sidebar'><h1>Head</h1><p>Story</p></div><div class='sidebar-area'>Side</div></body>",
+        f"<body>{story}<div id='comments' class='comments-area'><article class='comment-body'>Nice</article></div></body>",
+        f"<body><aside><article>Teaser</article></aside><div class='menu'>{story}</div><div class='related-posts'><article>More</article></div></body>",
+        "<body><article><h1>Head</h1><p>Story</p><div class='comments'><article>Nice</article></div><div class='ad-1'>Buy</div></article></body>",
+    ):
+        assert pages.main_text(page) == "Head Story", page
+
+
 def test_no_pages(spark):
     assert pages.extract_articles(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
