@@ -24,8 +24,8 @@ TEMPLATE_PAGES = 5
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^\"'>]++|\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)", re.S
 )
-_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"(?<![\w-])hidden(?![\w-])|display\s*:\s*none", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s"'>]++)))?""")
+_NOT_SHOWN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.I)
 _RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -60,6 +60,19 @@ class Element:
         self.holds = tag in ("html", "body", "main")
 
 
+def _names_and_hidden(attributes: str) -> tuple[str, bool]:
+    """The values of class, id and role, and whether the element is not shown: by an
+    attribute named hidden or by its style. Other attributes' values say nothing."""
+    names, hidden = [], False
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        name = name.lower()
+        if name in ("class", "id", "role"):
+            names += filter(None, values)
+        elif name == "hidden" or name == "style" and _NOT_SHOWN.search("".join(values)):
+            hidden = True
+    return " ".join(names).lower(), hidden
+
+
 def parse(html: str) -> Element:
     """A forgiving tree: unknown end tags are ignored, open elements end with the page."""
     root = Element("html")
@@ -90,8 +103,7 @@ def parse(html: str) -> Element:
         if tag in _CLOSES_ITSELF and stack[-1].tag == tag:
             stack.pop()
         attributes = match[3] or ""
-        names = " ".join(filter(None, (x for found in _NAMES.findall(attributes) for x in found))).lower() if attributes else ""
-        element = Element(tag, names, bool(attributes) and bool(_HIDDEN.search(attributes)))
+        element = Element(tag, *_names_and_hidden(attributes)) if attributes else Element(tag)
         stack[-1].children.append(element)
         if tag == "article" or is_main(element):
             _mark_content(element, stack, held)

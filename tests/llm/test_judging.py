@@ -108,5 +108,13 @@ def test_layout_names_do_not_hide_the_article():
         assert pages.main_text(page) == "Head Story", page
 
 
+def test_only_hidden_elements_are_left_out():
+    shown = ["style='overflow:hidden'", 'title="The hidden valley"', "data-x=hidden", "aria-hidden=false", "alt='class=menu'", "style='--display:none-x'", "class=hidden-gems"]
+    for attributes in shown:
+        assert pages.main_text(f"<body><div {attributes}><article>A <a {attributes}>story</a></article></div></body>") == "A story", attributes
+    for attributes in ("hidden", "HIDDEN=''", "class=x hidden", "style='color:red; display : none'", 'style="visibility:hidden"', "style=display:none"):
+        assert pages.main_text(f"<article>A <span {attributes}>secret </span>story</article>") == "A story", attributes
+
+
 def test_no_pages(spark):
     assert pages.extract_articles(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
