@@ -2,8 +2,9 @@
 
 Every element subtree outside the article is hashed by its shape, every block
 inside it by its shape and text. A Spark count per host tells which hashes recur
-on many of its pages: those are the site's template and go, together with
-elements that HTML itself marks as navigation, forms, scripts and the like.
+in many of its stories: those are the site's template and go, together with
+elements that HTML itself marks as navigation, forms, scripts and the like. Pages
+with the same text are one story, so copies do not make an article a template.
 """
 
 from __future__ import annotations
@@ -17,9 +18,11 @@ from pyspark.sql import functions as F
 
 from .frames import staged
 
-#: A subtree is template when it is on this share of a host's pages and on so many.
+#: A subtree is template when it is in this share of a host's stories and in so many.
 TEMPLATE_SHARE = 0.3
-TEMPLATE_PAGES = 5
+TEMPLATE_STORIES = 5
+#: Stands for a whole story among the hashes of its subtrees, which are not negative.
+_STORY = -1
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^\"'>]++|\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)", re.S
@@ -180,12 +183,14 @@ def _hash_all(element: Element, into: dict[int, int]) -> int:
     return into[id(element)]
 
 
-def template_hashes(html: str) -> list[int]:
-    """Hashes of the subtrees that could belong to the site's template: containers
-    in the article's part of the page that are not plain prose."""
+def template_hashes(html: str) -> tuple[int, list[int]]:
+    """A hash of the article's text, and those of the subtrees that could belong to
+    the site's template: containers in the article's part of the page that are not
+    plain prose."""
     hashes: dict[int, int] = {}
     found = set()
-    for root in article_roots(parse(html)):
+    roots = article_roots(parse(html))
+    for root in roots:
         _hash_all(root, hashes)
         stack = [c for c in root.children if isinstance(c, Element)]
         while stack:
@@ -195,7 +200,25 @@ def template_hashes(html: str) -> list[int]:
             if element.tag not in _PROSE and element.tag not in _VOID:
                 found.add(hashes[id(element)])
             stack.extend(c for c in element.children if isinstance(c, Element))
-    return sorted(found)
+    text = _text(roots).encode("utf-8", "surrogatepass")
+    return zlib.crc32(text) | (len(text) & 0x7FFFFFFF) << 32, sorted(found)
+
+
+def _text(roots: list[Element], hashes: dict[int, int] | None = None, without: frozenset[int] = frozenset()) -> str:
+    parts, stack = [], list(reversed(roots))
+    tops = {id(r) for r in roots}
+    while stack:
+        node = stack.pop()
+        if isinstance(node, str):
+            parts.append(node)
+            continue
+        if id(node) not in tops and (apart(node) or without and hashes[id(node)] in without):
+            continue
+        if node.tag not in _INLINE:
+            parts.append(" ")
+            stack.append(" ")
+        stack.extend(reversed(node.children))
+    return " ".join(unescape("".join(parts)).split())
 
 
 def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
@@ -207,24 +230,7 @@ def main_text(html: str, template: frozenset[int] = frozenset()) -> str:
     if template:
         for root in roots:
             _hash_all(root, hashes)
-
-    def text(without: frozenset[int]) -> str:
-        parts, stack = [], list(reversed(roots))
-        tops = {id(r) for r in roots}
-        while stack:
-            node = stack.pop()
-            if isinstance(node, str):
-                parts.append(node)
-                continue
-            if id(node) not in tops and (apart(node) or hashes.get(id(node)) in without):
-                continue
-            if node.tag not in _INLINE:
-                parts.append(" ")
-                stack.append(" ")
-            stack.extend(reversed(node.children))
-        return " ".join(unescape("".join(parts)).split())
-
-    return text(template) or (text(frozenset()) if template else "")
+    return _text(roots, hashes, template) or (_text(roots) if template else "")
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -241,13 +247,15 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
     def hashes(batches):
         for batch in batches:
-            found = [template_hashes(h) for h in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["host", "hashes"])
-
-    shapes = rows.select("host", "html").mapInArrow(hashes, "host string, hashes array<bigint>").select("host", F.explode("hashes").alias("hash"))
-    counted = shapes.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n"))
-    sizes = rows.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    common = counted.join(sizes, "host").where((F.col("n") >= TEMPLATE_PAGES) & (F.col("n") >= TEMPLATE_SHARE * F.col("pages")))
+            stories, found = zip(*map(template_hashes, batch.column(1).to_pylist())) if len(batch) else ((), ())
+            columns = [batch.column(0), pa.array(stories, pa.int64()), pa.array([[_STORY, *f] for f in found], pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["host", "story", "hashes"])
+
+    shapes = rows.select("host", "html").mapInArrow(hashes, "host string, story bigint, hashes array<bigint>")
+    counted = shapes.select("host", "story", F.explode("hashes").alias("hash")).groupBy("host", "hash").agg(F.count_distinct("story").alias("n"))
+    counted = staged(counted.where((F.col("n") >= TEMPLATE_STORIES) | (F.col("hash") == _STORY)), "recurring")
+    sizes = counted.where(F.col("hash") == _STORY).select("host", F.col("n").alias("stories"))
+    common = counted.where(F.col("hash") != _STORY).join(sizes, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("stories"))
     templates = staged(common.groupBy("host").agg(F.collect_set("hash").alias("template")), "templates")
 
     def extract(batches):

@@ -116,5 +116,13 @@ def test_only_hidden_elements_are_left_out():
         assert pages.main_text(f"<article>A <span {attributes}>secret </span>story</article>") == "A story", attributes
 
 
+def test_copies_weigh_as_one_page(spark):
+    """A made-up site: one story under many addresses, and others with the same box."""
+    page = "<body><nav>{0}</nav><article><h1>Head {1}</h1><div>Story {1}</div><section>Box</section></article></body>"
+    rows = [(i, "https://a.example.org/p", page.format(i, max(0, i - 20))) for i in range(30)]
+    got = pages.extract_articles(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {i: "Head {0} Story {0}".format(max(0, i - 20)) for i in range(30)}
+
+
 def test_no_pages(spark):
     assert pages.extract_articles(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
