@@ -61,7 +61,7 @@ def mixing_plan(sized: DataFrame, weights: DataFrame, max_epochs: float = 3.0) -
 
     ``sized`` has (source, size, place). All documents are taken ``whole`` times,
     those placed before ``cut_place`` once more, and of the ones at ``cut_place``
-    the first ``cut_words`` words. The cut is found from sums over 4096 slices of
+    the first ``cut_words`` words. Targets are met in whole words. The cut is found from sums over 4096 slices of
     the places and then inside one slice, so no task sorts a whole source.
     """
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -70,8 +70,10 @@ def mixing_plan(sized: DataFrame, weights: DataFrame, max_epochs: float = 3.0) -
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     plan = staged(
         water_fill(sources, total, max_epochs)
-        .withColumn("whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
-        .withColumn("extra", F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("bigint")),
+        .withColumn("_aim", F.round("target").cast("bigint"))
+        .withColumn("whole", F.when(F.col("source_size") > 0, F.expr("_aim div source_size")).otherwise(0))
+        .withColumn("extra", F.col("_aim") - F.col("whole") * F.col("source_size"))
+        .drop("_aim"),
         "targets",
     )
     slim = plan.select(F.col("source").alias("_s"), "extra")

@@ -60,5 +60,15 @@ def test_mixed_rows_hold_what_the_report_says(spark):
     assert +found == +report
 
 
+def test_target_just_below_a_whole_repetition(spark):
+    rows = [(i, "one two three four five six seven", "b") for i in range(3)] + [(9, "a b c d e f g h i j", "a")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    taken = Counter()
+    for r in mixing.mix_report(docs, weights=(1.0, 2.0)).collect():
+        taken[r.source] += r.taken
+    assert taken == {"a": 10, "b": 21}
+    assert mixing.mix_documents(docs, weights=(1.0, 2.0)).count() == 4
+
+
 def test_empty_table(spark):
     assert mixing.mix_report(empty(spark)).count() == mixing.mix_documents(empty(spark)).count() == 0
