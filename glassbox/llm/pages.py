@@ -21,6 +21,11 @@ from .frames import staged
 #: A subtree is template when it is in this share of a host's stories and in so many.
 TEMPLATE_SHARE = 0.3
 TEMPLATE_STORIES = 5
+#: The same for subtrees that hold less than half of a story: on a large site a box
+#: or menu is in many stories, though in a small share of them. Larger subtrees are
+#: left alone, as they may be the body of a story that exists in many versions.
+BOX_SHARE = 0.001
+BOX_STORIES = 100
 #: Stands for a whole story among the hashes of its subtrees, which are not negative.
 _STORY = -1
 
@@ -167,8 +172,9 @@ def article_roots(root: Element) -> list[Element]:
     return [root]
 
 
-def _hash_all(element: Element, into: dict[int, int]) -> int:
-    """Hash every element below, children first, without recursion."""
+def _hash_all(element: Element, into: dict[int, int], sizes: dict[int, int] | None = None) -> int:
+    """Hash every element below, children first, without recursion; ``sizes`` takes
+    the characters in each."""
     stack = [(element, False)]
     while stack:
         node, ready = stack.pop()
@@ -180,27 +186,31 @@ def _hash_all(element: Element, into: dict[int, int]) -> int:
         for child in node.children:
             parts.append(str(into[id(child)]) if isinstance(child, Element) else " ".join(child.split()))
         into[id(node)] = zlib.crc32("\0".join(parts).encode("utf-8", "surrogatepass")) | (len(parts) & 0x7FFF) << 32
+        if sizes is not None:
+            sizes[id(node)] = sum(len(c) if isinstance(c, str) else sizes[id(c)] for c in node.children)
     return into[id(element)]
 
 
 def template_hashes(html: str) -> tuple[int, list[int]]:
     """A hash of the article's text, and those of the subtrees that could belong to
     the site's template: containers in the article's part of the page that are not
-    plain prose."""
+    plain prose. The latter are doubled, plus one if they hold less than half the text."""
     hashes: dict[int, int] = {}
+    sizes: dict[int, int] = {}
     found = set()
     roots = article_roots(parse(html))
+    whole = _text(roots)
     for root in roots:
-        _hash_all(root, hashes)
+        _hash_all(root, hashes, sizes)
         stack = [c for c in root.children if isinstance(c, Element)]
         while stack:
             element = stack.pop()
             if apart(element):
                 continue
             if element.tag not in _PROSE and element.tag not in _VOID:
-                found.add(hashes[id(element)])
+                found.add(hashes[id(element)] * 2 + (sizes[id(element)] * 2 < len(whole)))
             stack.extend(c for c in element.children if isinstance(c, Element))
-    text = _text(roots).encode("utf-8", "surrogatepass")
+    text = whole.encode("utf-8", "surrogatepass")
     return zlib.crc32(text) | (len(text) & 0x7FFFFFFF) << 32, sorted(found)
 
 
@@ -252,10 +262,14 @@ def extract_articles(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["host", "story", "hashes"])
 
     shapes = rows.select("host", "html").mapInArrow(hashes, "host string, story bigint, hashes array<bigint>")
-    counted = shapes.select("host", "story", F.explode("hashes").alias("hash")).groupBy("host", "hash").agg(F.count_distinct("story").alias("n"))
+    found = shapes.select("host", "story", F.explode("hashes").alias("hash"))
+    found = found.groupBy("host", F.shiftright("hash", 1).alias("hash"), "story").agg(F.max(F.col("hash").bitwiseAND(1)).alias("box"))
+    counted = found.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n"), F.sum("box").alias("boxes"))
     counted = staged(counted.where((F.col("n") >= TEMPLATE_STORIES) | (F.col("hash") == _STORY)), "recurring")
     sizes = counted.where(F.col("hash") == _STORY).select("host", F.col("n").alias("stories"))
-    common = counted.where(F.col("hash") != _STORY).join(sizes, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("stories"))
+    often = F.col("n") >= TEMPLATE_SHARE * F.col("stories")
+    box = (F.col("boxes") >= BOX_STORIES) & (F.col("boxes") >= BOX_SHARE * F.col("stories"))
+    common = counted.where(F.col("hash") != _STORY).join(sizes, "host").where(often | box)
     templates = staged(common.groupBy("host").agg(F.collect_set("hash").alias("template")), "templates")
 
     def extract(batches):

@@ -124,5 +124,15 @@ def test_copies_weigh_as_one_page(spark):
     assert {r.page_id: r.text for r in got} == {i: "Head {0} Story {0}".format(max(0, i - 20)) for i in range(30)}
 
 
+def test_boxes_of_a_large_site_go_and_versions_of_a_story_stay(spark):
+    """A made-up site: a quarter of the stories have a box, another quarter one body."""
+    box, body = "<div>Read our other stories</div>", "<div>The same long body of a story in many versions</div>"
+    parts = [(f"<p>Some longer text about number {i}</p>{box}", body, "<p>Text</p>", "<p>More</p>")[i % 4] for i in range(480)]
+    rows = [(i, "https://a.example.org/p", f"<article><h1>Head {i}</h1>{part}</article>") for i, part in enumerate(parts)]
+    got = {r.page_id: r.text for r in pages.extract_articles(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got[4] == "Head 4 Some longer text about number 4"
+    assert got[5] == "Head 5 The same long body of a story in many versions"
+
+
 def test_no_pages(spark):
     assert pages.extract_articles(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
