@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences, in five stages.
 
-Documents whose language cannot be told go, then copies and near copies; what
+Documents without a letter, so in no language, go, then copies and near copies; what
 stays is mixed to the sources' target weights and packed. Each stage is written
 to the shared checkpoint folder and read back as the next one's input.
 """

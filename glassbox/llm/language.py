@@ -158,20 +158,23 @@ def predict_languages(docs: DataFrame) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
-def keep_identified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """``docs`` without the rows whose language cannot be told: no letters, or no
-    language with a probability of ``least_score``. Rows are filtered where they
-    are read, so no text is shuffled."""
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """``docs`` without the rows that are in no language: those without a letter. A
+    short text that suits several languages stays, and so does every text with a
+    letter where no language could be learned. Rows are filtered where they are
+    read, so no text is shuffled."""
     import pyarrow as pa
 
     model = train_language_model(docs.where(~held_out()).select("text", "lang"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.words, model.grams))
     text = docs.columns.index("text")
 
     def keep(batches):
         own = LanguageModel(*shared.value)
         for batch in batches:
-            languages, chances = own.predict(chain.from_iterable(in_slices(batch.column(text))))
-            yield batch.filter(pa.array([l != "und" and c >= least_score for l, c in zip(languages, chances)], pa.bool_()))
+            _, chances = own.predict(chain.from_iterable(in_slices(batch.column(text))))
+            yield batch.filter(pa.array([c > 0 for c in chances], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

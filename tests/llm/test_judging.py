@@ -69,6 +69,13 @@ def test_language_of_odd_rows(spark):
     assert language.keep_identified(documents(spark)).columns == documents(spark).columns
 
 
+def test_every_text_with_letters_is_kept(spark):
+    rows = [(i, "taxi radio", f"l{i % 4}") for i in range(40)] + [(50, "12 !", "l1"), (51, None, "l2"), (52, "ok", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    for table in (docs, docs.withColumn("lang", F.lit(None).cast("string"))):
+        assert sorted(r.doc_id for r in language.keep_identified(table).collect()) == [*range(40), 52]
+
+
 PAGE = """<!doctype html><html><head><title>T</title><style>p{{}}</style><script>var a = "</p>";</script></head>
 <body class="home"><header><h1>Site</h1></header><nav><ul><li><a href=/a>Menu{0}</a></ul></nav><div class="cookie-notice">We use cookies</div>
 <article><h1>Title {0}</h1><p>First <b>bo</b>ld &amp; caf&eacute;<br>line &lt;x&gt; {0}<p>a < b
