@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from .frames import in_slices, staged
 
 MAX_GRAM = 5
+#: Letters of a word whose n-grams are formed at a time.
+_PIECE = 36
 _MAX_CACHED = 400_000
 _EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalpha())
 
@@ -107,7 +109,9 @@ def train_language_model(
 
     The fit reads a random sample of about ``documents_per_language`` texts of
     each language and keeps the most frequent words and n-grams, so the model
-    has the same size whatever the corpus. Texts are drawn by their hash.
+    has the same size whatever the corpus. Texts are drawn by their hash. Words of
+    any length count, as some scripts write whole phrases without a space: n-grams
+    are formed in overlapping pieces of a word, each n-gram once.
     """
     counts = {r["lang"]: r["count"] for r in labelled.where("lang is not null").groupBy("lang").count().collect()}
     languages = sorted(counts)
@@ -119,9 +123,12 @@ def train_language_model(
     counted = drawn.select("lang", words.alias("item")).where(r"item rlike '\\p{L}'").groupBy("lang", "item").agg(F.count(F.lit(1)).alias("n"))
     counted = staged(counted, "word-counts")
     padded = F.concat(F.lit("^"), "item", F.lit("$"))
-    places = F.sequence(F.lit(1), F.length(padded) - 1)
-    grams = F.flatten(F.transform(places, lambda i: F.transform(F.sequence(F.lit(1), F.least(F.lit(MAX_GRAM), F.length(padded) - i + 1)), lambda n: F.substring(padded, i, n))))
-    pieces = counted.where("length(item) <= 40").select("lang", F.explode(grams).alias("item"), "n").groupBy("lang", "item").agg(F.sum("n").alias("n"))
+    overlapping = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{1,{_PIECE + MAX_GRAM - 1}}})).{{1,{_PIECE}}}"), F.lit(1))
+    piece = F.col("piece")
+    places = F.sequence(F.lit(1), F.least(F.lit(_PIECE), F.length(piece) - 1))
+    grams = F.flatten(F.transform(places, lambda i: F.transform(F.sequence(F.lit(1), F.least(F.lit(MAX_GRAM), F.length(piece) - i + 1)), lambda n: F.substring(piece, i, n))))
+    pieces = counted.select("lang", F.explode(overlapping).alias("piece"), "n").where("length(piece) > 1")
+    pieces = pieces.select("lang", F.explode(grams).alias("item"), "n").groupBy("lang", "item").agg(F.sum("n").alias("n"))
     return LanguageModel(
         languages, _log_frequencies(counted, languages, 3, most_words), _log_frequencies(pieces, languages, 5, most_grams)
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -60,6 +61,21 @@ def test_unseen_words_back_off_to_letter_groups():
     assert model.predict(["der", "xxing", "the Zeitung", "12 !", None])[0] == ["de", "en", "en", "und", "und"]
 
 
+def test_letter_groups_come_from_words_of_any_length(spark):
+    """Made-up phrases without spaces, in two languages with letters of their own."""
+    draw = random.Random(4)
+    phrase = lambda letters, size: "".join(draw.choices(letters, k=size))
+    rows = [(phrase(letters, size), lang) for lang, letters in (("x", "กขคงจ"), ("y", "ฉชซญฐ")) for size in (34, 35, 70, 71, 72, 200) for _ in range(5)]
+    model = language.train_language_model(spark.createDataFrame([r for r in rows if len(r[0]) > 40], "text string, lang string"))
+    assert model.predict(["กขค", "ฉชซ"])[0] == ["x", "y"]
+    model = language.train_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    counts = Counter()
+    for text, _ in rows:
+        padded = f"^{text}$"
+        counts.update(padded[i : i + n] for i in range(len(padded) - 1) for n in range(1, 6) if i + n <= len(padded))
+    assert set(model.grams) == {g for g, n in counts.items() if n >= 5}
+
+
 def test_language_of_odd_rows(spark):
     got = language.predict_languages(documents(spark)).collect()
     assert len(got) == documents(spark).count()
