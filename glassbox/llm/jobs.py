@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 
 from glassbox.sources.store import shared_root
 
-from . import exact_dedup, language, mixing, packing, pages, personal_data, quality, secrets, simhash, token_matrix
-from .frames import read_corpus
+from . import alignment, exact_dedup, filter_audit, language, line_dedup, mixing, packing, pages, personal_data, quality, secrets, simhash, token_matrix
+from .frames import read_corpus, staged
 from .spans import joined_spans, span_counts, spans_of
 
-#: Vocabulary file in the folder that TOKENIZER_DIR names.
+#: Vocabulary files in the folder that TOKENIZER_DIR names: the one that sequences are
+#: packed with, and the two that are aligned with each other.
 VOCABULARY = "word_bpe_49k.json"
+ALIGNED = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
+def tokenizer_path(folder: str | None = None, name: str = VOCABULARY) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +86,32 @@ def write_token_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     return pages.extract_articles(read_corpus(spark, data_dir, "pages"))
+
+
+def audit_quality_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five usual quality filters remove, together and one by one, in any order.
+
+    A: short texts. B: texts that repeat their words. C: texts in capitals. D: texts
+    with symbols of code or markup. E: copies of an earlier text.
+    """
+    filters = {
+        "A": F.col("n_words") < 50,
+        "B": 100 * F.col("n_distinct") < 65 * F.col("n_words"),
+        "C": 100 * F.col("n_capitals") > 5 * F.col("n_points"),
+        "D": F.col("n_symbols") > 0,
+    }
+    return filter_audit.audit_filters(read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "labels"), filters)
+
+
+def align_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers cut each document, and how usual its pairs of tokens are."""
+    aligned = alignment.align_tokens(read_corpus(spark, data_dir, "documents"), *(tokenizer_path(name=name) for name in ALIGNED))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = alignment.score_links(staged(aligned.select("doc_id", "n_a", "n_b", digest.alias("groups_sha256"), "links"), "aligned"))
+    return scored.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def drop_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's lines, and the digest of what stays without lines shared by many."""
+    kept = line_dedup.drop_repeated_lines(read_corpus(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
