@@ -18,14 +18,12 @@ from pyspark.sql import functions as F
 
 from .frames import staged
 
-#: A subtree is template when it is in this share of a host's stories and in so many.
-TEMPLATE_SHARE = 0.3
+#: A subtree is template when it is in this share of a host's stories, and in so many
+#: at least. A box or menu may be in a small share of them; a subtree that holds half
+#: of a story or more may also be the body of one that exists in many versions.
+BOX_SHARE = 0.01
+BODY_SHARE = 0.3
 TEMPLATE_STORIES = 5
-#: The same for subtrees that hold less than half of a story: on a large site a box
-#: or menu is in many stories, though in a small share of them. Larger subtrees are
-#: left alone, as they may be the body of a story that exists in many versions.
-BOX_SHARE = 0.001
-BOX_STORIES = 100
 #: Stands for a whole story among the hashes of its subtrees, which are not negative.
 _STORY = -1
 
@@ -38,13 +36,17 @@ _RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template"
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _PROSE = set("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th tr tbody thead".split()) | _INLINE
-#: Elements that never hold the article.
-_APART = set("nav footer aside form button select option menu dialog svg canvas object audio video head".split()) | _RAW
+#: Elements that never hold the article. A form may be wrapped around a whole page.
+_APART = set("nav footer aside button select option menu dialog svg canvas object audio video head".split()) | _RAW
 _APART_WORD = (
     r"(?:ads?|advert[a-z]*+|sponsor[a-z]*+|promo[a-z]*+|banner|cookies?|consent|gdpr|notice|newsletter|subscribe|popup|modal|side-?bar|"
     r"menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|site-?header|page-?header|comments?|disqus|respond|replies|related|share|sharing|social|"
     r"complementary|contentinfo|search|login|widgets?)(?![a-z])"
 )
+#: Those of them that say the same inside the article too. The others may be names of
+#: its own sections there, unless most of such a section is links.
+_NEVER_WORD = r"(?:^|[\s_-])(?:ads?|advert[a-z]*+|sponsor[a-z]*+|cookies?|consent|gdpr|newsletter|subscribe|popup|modal|comments?|disqus|respond|replies)(?![a-z])"
+_NEVER_NAMES = re.compile(_NEVER_WORD)
 #: Names in class, id or role that say the same. A name counts as a whole: sidebar
 #: and sidebar-area are side bars, has-sidebar and comments-open describe a layout.
 _APART_NAMES = re.compile(
@@ -58,14 +60,23 @@ _CLOSES_ITSELF = {"p", "li", "dt", "dd", "option", "tr", "td", "th"}
 class Element:
     """A node with its tag, naming attributes and children (elements and strings).
 
-    ``holds`` says that it is or contains the page's own content, whatever its names.
+    ``holds`` says that it is or contains the page's own content, whatever its names;
+    ``shut``, ``in_article`` and ``in_main`` what is around it; ``size`` and ``linked``
+    how many characters it and its links have; ``named`` and ``never`` whether its names
+    set it apart from the article, outside of it or in any case.
     """
 
-    __slots__ = ("tag", "names", "hidden", "holds", "children")
+    __slots__ = ("tag", "names", "hidden", "holds", "children", "shut", "in_article", "in_main", "size", "linked", "named", "never")
 
-    def __init__(self, tag: str, names: str = "", hidden: bool = False):
+    def __init__(self, tag: str, names: str = "", hidden: bool = False, outer: Element | None = None):
         self.tag, self.names, self.hidden, self.children = tag, names, hidden, []
         self.holds = tag in ("html", "body", "main")
+        self.size = self.linked = 0
+        self.named = bool(names) and bool(_APART_NAMES.search(names))
+        self.never = self.named and not self.holds and tag != "article" and bool(_NEVER_NAMES.search(names))
+        self.shut = outer is not None and (outer.shut or outer.hidden or outer.never or outer.tag in _APART)
+        self.in_article = outer is not None and (outer.in_article or outer.tag == "article")
+        self.in_main = outer is not None and (outer.in_main or is_main(outer))
 
 
 def _names_and_hidden(attributes: str) -> tuple[str, bool]:
@@ -81,66 +92,106 @@ def _names_and_hidden(attributes: str) -> tuple[str, bool]:
     return " ".join(names).lower(), hidden
 
 
+class _Tree:
+    """The open elements of a page, and where each tag was last opened. Every step
+    takes the same time, however many elements are open."""
+
+    def __init__(self):
+        self.root = Element("html")
+        self.stack = [self.root]
+        self.opened: dict[str, list[int]] = {}
+        self.blocks = [0]
+        self.held: set[str] = set()
+        self.forms: list[Element] = []
+
+    def text(self, text: str) -> None:
+        self.stack[-1].children.append(text)
+        self.stack[-1].size += len(text)
+
+    def open(self, element: Element, stays: bool) -> None:
+        self.stack[-1].children.append(element)
+        if element.tag == "article" or is_main(element):
+            self._mark_content(element)
+        if element.tag == "form":
+            self.forms.append(element)
+        if stays:
+            self.opened.setdefault(element.tag, []).append(len(self.stack))
+            if element.tag not in _INLINE:
+                self.blocks.append(len(self.stack))
+            self.stack.append(element)
+
+    def close(self, depth: int) -> None:
+        """Close the element at ``depth`` and all inside it."""
+        while len(self.stack) > depth:
+            element = self.stack.pop()
+            self.opened[element.tag].pop()
+            if self.blocks[-1] == len(self.stack):
+                self.blocks.pop()
+            self.stack[-1].size += element.size
+            self.stack[-1].linked += element.size if element.tag == "a" else element.linked
+
+    def end(self, tag: str) -> None:
+        """An end tag closes the last element of its name; one of inline text does not
+        reach beyond its block."""
+        places = self.opened.get(tag)
+        if places and (tag not in _INLINE or places[-1] > self.blocks[-1]):
+            self.close(places[-1])
+
+    def _mark_content(self, element: Element) -> None:
+        """Note that an article or main element, and what is around the page's first
+        one, holds content. Later articles in a part named comments or related stay
+        in it, and so does an article inside another one: it is a comment."""
+        if element.shut:
+            return
+        kind = "main" if is_main(element) else "article"
+        element.holds = kind == "main" or not element.in_article
+        if kind not in self.held and not element.hidden:
+            self.held.add(kind)
+            for outer in self.stack:
+                outer.holds = True
+
+
 def parse(html: str) -> Element:
     """A forgiving tree: unknown end tags are ignored, open elements end with the page."""
-    root = Element("html")
-    stack, at, size = [root], 0, len(html)
-    held = set()
+    tree, at, size = _Tree(), 0, len(html)
+    ends: dict[str, re.Pattern] = {}
     while at < size:
         start = html.find("<", at)
         match = _MARKUP.match(html, start) if start >= 0 else None
         if match is None:
             end = size if start < 0 else start + 1
-            stack[-1].children.append(html[at:end])
+            tree.text(html[at:end])
             at = end
             continue
         if start > at:
-            stack[-1].children.append(html[at:start])
+            tree.text(html[at:start])
         at = match.end()
         tag = (match[2] or "").lower()
         if not tag:
             continue
         if match[1]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
-                    del stack[depth:]
-                    break
-                if tag in _INLINE and stack[depth].tag not in _INLINE:
-                    break
+            tree.end(tag)
             continue
-        if tag in _CLOSES_ITSELF and stack[-1].tag == tag:
-            stack.pop()
+        if tag in _CLOSES_ITSELF and tree.stack[-1].tag == tag:
+            tree.close(len(tree.stack) - 1)
         attributes = match[3] or ""
-        element = Element(tag, *_names_and_hidden(attributes)) if attributes else Element(tag)
-        stack[-1].children.append(element)
-        if tag == "article" or is_main(element):
-            _mark_content(element, stack, held)
-        if tag in _RAW:
-            close = re.compile(rf"</{re.escape(tag)}(?=[\s/>]|\Z)[^>]*(?:>|\Z)", re.I).search(html, at)
+        names = _names_and_hidden(attributes) if attributes else ("", False)
+        raw = tag in _RAW
+        tree.open(Element(tag, *names, tree.stack[-1]), not raw and tag not in _VOID and not attributes.endswith("/"))
+        if raw:
+            end = ends.setdefault(tag, re.compile(rf"</{re.escape(tag)}(?=[\s/>]|\Z)[^>]*(?:>|\Z)", re.I))
+            close = end.search(html, at)
             at = close.end() if close else size
-        elif tag not in _VOID and not attributes.endswith("/"):
-            stack.append(element)
-    return root
+    tree.close(1)
+    for form in tree.forms:
+        form.holds |= 2 * form.size > tree.root.size
+    return tree.root
 
 
 def is_main(element: Element) -> bool:
     return element.tag == "main" or element.names == "main"
 
 
-def _mark_content(element: Element, around: list[Element], held: set[str]) -> None:
-    """Note that an article or main element, and what is around the page's first
-    one, holds content. Later articles in a part named comments or related stay
-    in it, and so does an article inside another one: it is a comment."""
-    if any(e.hidden or e.tag in _APART for e in around):
-        return
-    kind = "main" if is_main(element) else "article"
-    element.holds = kind == "main" or all(e.tag != "article" for e in around)
-    if kind not in held and not element.hidden:
-        held.add(kind)
-        for outer in around:
-            outer.holds = True
-
-
 def _find(root: Element, wanted) -> list[Element]:
     """Topmost elements that ``wanted`` takes, in page order."""
     found, stack = [], [root]
@@ -157,19 +208,21 @@ def apart(element: Element) -> bool:
     """Whether markup itself sets the element apart from the article."""
     if element.hidden or element.tag in _APART:
         return True
-    return bool(element.names) and not element.holds and bool(_APART_NAMES.search(element.names))
+    if element.holds:
+        return False
+    if element.tag == "form" or element.tag == "header" and not (element.in_article or element.in_main):
+        return True
+    return element.named and (not element.in_article or element.never or 2 * element.linked > element.size)
 
 
 def article_roots(root: Element) -> list[Element]:
-    """The page's article elements, else its main element, else its body."""
-    for wanted in (
-        lambda e: e.tag == "article",
-        is_main,
-        lambda e: e.tag == "body",
-    ):
-        if found := _find(root, wanted):
-            return found
-    return [root]
+    """The page's article, else its main element, else its body. Of several articles
+    it is the first that is at least half as long as the longest: teasers before it
+    are shorter, and readers' comments or other stories follow it."""
+    if found := _find(root, lambda e: e.tag == "article"):
+        longest = max(e.size for e in found)
+        return [next(e for e in found if 2 * e.size >= longest)]
+    return _find(root, is_main) or _find(root, lambda e: e.tag == "body") or [root]
 
 
 def _hash_all(element: Element, into: dict[int, int], sizes: dict[int, int] | None = None) -> int:
@@ -267,8 +320,8 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     counted = found.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n"), F.sum("box").alias("boxes"))
     counted = staged(counted.where((F.col("n") >= TEMPLATE_STORIES) | (F.col("hash") == _STORY)), "recurring")
     sizes = counted.where(F.col("hash") == _STORY).select("host", F.col("n").alias("stories"))
-    often = F.col("n") >= TEMPLATE_SHARE * F.col("stories")
-    box = (F.col("boxes") >= BOX_STORIES) & (F.col("boxes") >= BOX_SHARE * F.col("stories"))
+    often = F.col("n") >= BODY_SHARE * F.col("stories")
+    box = (F.col("boxes") >= TEMPLATE_STORIES) & (F.col("boxes") >= BOX_SHARE * F.col("stories"))
     common = counted.where(F.col("hash") != _STORY).join(sizes, "host").where(often | box)
     templates = staged(common.groupBy("host").agg(F.collect_set("hash").alias("template")), "templates")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 import re
 from collections import Counter
 
@@ -139,6 +140,46 @@ def test_only_hidden_elements_are_left_out():
         assert pages.main_text(f"<article>A <span {attributes}>secret </span>story</article>") == "A story", attributes
 
 
+def test_content_is_kept_wherever_the_markup_puts_it():
+    """Made-up pages whose article sits in a form, has sections with telling names, or
+    has a site header and other articles beside it."""
+    for page in (
+        "<body><form id=aspnet><nav>Menu</nav><article>Head <p>Story</article></form></body>",
+        "<body><form><div>Head</div><p>Story</p><form><input><b>Mail</b></form></form></body>",
+        "<article>Head<section class='social'>Story</section></article>",
+        "<article>Head<div class='notice'>Story</div><div class='social share'><a href=/x>Post this</a> now</div></article>",
+        "<body><header>Site name</header><h1>Head</h1><p>Story</p></body>",
+        "<body><header>Site</header><article><header><h1>Head</h1></header><p>Story</p></article></body>",
+        "<body><article>Head Story</article><div class='discussion'><article>Nice</article></div></body>",
+        "<body><article>More</article><article>Head Story</article><article>Other</article></body>",
+    ):
+        assert pages.main_text(page) == "Head Story", page
+
+
+def test_made_up_sites_give_back_their_stories():
+    """Pages built from parts whose place is known: the story's blocks, in order, are all
+    that should be left."""
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choices("abcdé&<", k=draw.randint(1, 7)))
+    write = lambda text: text.replace("&", draw.choice(["&amp;", "&#38;"])).replace("<", "&lt;")
+    for _ in range(400):
+        blocks = [" ".join(word() for _ in range(draw.randint(3, 12))) for _ in range(draw.randint(4, 9))]
+        frames = ["<p>{}</p>", "<p>{}", "<div>{}</div>", "<section class='notice'>{}</section>", "<blockquote><p>{}</blockquote>", "<ul><li>{}</ul>", "<h2>{}</h2>"]  # a notice inside the article is the article's own
+        junk = ["<nav>x y</nav>", "<script>if (a<b) '</p>'</script>", "<form>Mail <input></form>", "<aside>See also</aside>", "<div class='ad'>Buy</div>", "<!-- <p>no -->", "<footer>End</footer>", "<i hidden>no</i>", "</b></div></ul>"[:4]]
+        story = "".join(draw.choice(frames).format(write(b).replace(" ", draw.choice([" ", "\n ", " <b>", "</b> "]))) + draw.choice(["", *junk]) for b in blocks)
+        holder = draw.choice(["<article>{}</article>", "<form><article>{}</article></form>", "<main class=sidebar><article class=menu>{}</article></main>", "<div class=has-menu><article>{}</article></div>"])
+        page = f"<body>{''.join(draw.sample(junk, 3))}<header>Site</header>{holder.format(story)}<div id=comments><article>No</article></div></body>"
+        assert pages.main_text(page) == " ".join(" ".join(b.split()) for b in blocks), page
+
+
+def test_parsing_takes_time_in_proportion():
+    """Made-up pages of unmatched tags; before long, quadratic steps would take minutes."""
+    start = time.process_time()
+    for page in ("<div>" * 9 + "</b></i></span>" * 100_000, "<div><article>x" * 50_000, "<i><p>" + "<b>" * 50_000 + "</i>" * 50_000):
+        pages.main_text(page)
+    assert time.process_time() - start < 30
+
+
 def test_copies_weigh_as_one_page(spark):
     """A made-up site: one story under many addresses, and others with the same box."""
     page = "<body><nav>{0}</nav><article><h1>Head {1}</h1><div>Story {1}</div><section>Box</section></article></body>"
