@@ -56,6 +56,10 @@ def _checksum(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _is_byte(digits: str) -> bool:
+    return len(digits) < 4 and int(digits or "0") < 256
+
+
 def _emails(text: str):
     """Addresses left to right: the longest local part before each @ that has a domain."""
     free = 0
@@ -79,7 +83,7 @@ def strict_spans(text: str) -> list[tuple[str, int, int]]:
     """Spans in a strict format: e-mail and IP addresses, card numbers with a right
     checksum, and international phone numbers."""
     found = [("email", *span) for span in _emails(text)] if "@" in text else []
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(_is_byte(p.lstrip("0")) for p in m[0].split("."))]
     for m in _NUMBER.finditer(text):
         if m.end() - m.start() >= 13:
             digits = m[0].replace(" ", "").replace("-", "")
@@ -116,17 +120,29 @@ def _known(kind: str, value: str) -> int:
     return 0
 
 
+class _Free:
+    """The characters of a text that no span has taken yet, a byte for each."""
+
+    def __init__(self, text: str, spans):
+        self.used = bytearray(len(text))
+        for start, end in spans:
+            self.used[start:end] = b"\1" * (end - start)
+
+    def take(self, start: int, end: int) -> bool:
+        if self.used.find(1, start, end) >= 0:
+            return False
+        self.used[start:end] = b"\1" * (end - start)
+        return True
+
+
 def candidates(text: str) -> list[tuple[str, int, int, bool, int]]:
     """(kind, start, end, strict, pattern); the pattern packs the kind and the three votes."""
     if not _MARKS.search(text):
         return []
     strict = strict_spans(text)
-    taken = sorted((s, e) for _, s, e in strict)
     found = [(*span, True, True) for span in strict]
-    for kind, start, end, telling in _loose_spans(text):
-        if not any(s < end and start < e for s, e in taken):
-            found.append((kind, start, end, False, telling))
-            taken.append((start, end))
+    free = _Free(text, ((start, end) for _, start, end in strict))
+    found += [(kind, start, end, False, telling) for kind, start, end, telling in _loose_spans(text) if free.take(start, end)]
     out = []
     for kind, start, end, sure, telling in found:
         near = text[max(0, start - 40) : start].lower()
