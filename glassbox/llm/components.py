@@ -13,8 +13,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: every node hands its larger
     neighbours its smallest one, then every node joins its smaller neighbours to
-    the smallest. Depth halves each time, so long chains take few rounds, and
-    neither step gathers a node's neighbours in one place.
+    the smallest. Depth halves each time, so long chains take few rounds. The smallest
+    nodes are written before they are joined, so that Spark can split the links of a
+    node that has very many.
     """
     edges = staged(
         links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "links"
@@ -26,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     seen = state(edges)
     while seen[0]:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        least = staged(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "least")
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b").distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a")

@@ -1,8 +1,8 @@
 """Near-duplicate detection by SimHash fingerprints in vantage-point trees.
 
-Two fingerprints at most r bits apart agree wholly on one of r + 1 blocks of
-bits: at distance 0 the triangle bound lets one branch through, so each block
-roots a tree whose shards need no copies. A shard that is still large is split
+Two fingerprints at most r bits apart agree wholly on two of r + 2 blocks of
+bits: at distance 0 the triangle bound lets one branch through, so each pair of
+blocks roots a tree whose shards need no copies. A shard that is still large is split
 by Hamming distance to a vantage point of its own over all bits. Fingerprints
 near the boundary visit both sides, those within r of the vantage point are
 linked to it and no longer compared among themselves.
@@ -10,7 +10,7 @@ linked to it and no longer compared among themselves.
 
 from __future__ import annotations
 
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,6 +22,8 @@ from .frames import keep_rows, row_stamp, staged
 #: Fingerprints of a shard that one task searches; larger shards are split in Spark.
 SHARD_ROWS = 20_000
 _CHUNK_CHARS = 1_000_000
+#: Hashes whose bits are counted at a time.
+_PIECE = 100_000
 
 
 def fingerprints_of(texts: list[str | None], shingle: int) -> np.ndarray:
@@ -47,9 +49,12 @@ def fingerprints_of(texts: list[str | None], shingle: int) -> np.ndarray:
     out = np.zeros(len(texts), np.int64)
     some = np.flatnonzero(counts)
     if len(some):
-        bits = np.unpackbits(np.frombuffer(b"".join(digests), np.uint8).reshape(-1, 8), axis=1)
-        starts = np.concatenate([[0], np.cumsum(counts[some])[:-1]])
-        ones = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
+        hashes = np.frombuffer(b"".join(digests), np.uint8).reshape(-1, 8)
+        if len(some) == 1:  # perhaps a very long text
+            ones = sum(np.unpackbits(hashes[at : at + _PIECE], axis=1).sum(axis=0, dtype=np.int64) for at in range(0, len(hashes), _PIECE))[None]
+        else:
+            starts = np.concatenate([[0], np.cumsum(counts[some])[:-1]])
+            ones = np.add.reduceat(np.unpackbits(hashes, axis=1), starts, axis=0, dtype=np.int32)
         out[some] = np.packbits(2 * ones > counts[some, None], axis=1).view(">i8")[:, 0]
     return out
 
@@ -173,14 +178,10 @@ def near_links(points: DataFrame, bits: int) -> DataFrame:
     ``bits`` apart, that connect everything within reach."""
     import pyarrow as pa
 
-    blocks = bits + 1
+    blocks = bits + 2
     edges = [64 * i // blocks for i in range(blocks + 1)]
-    roots = F.array(
-        *[
-            F.xxhash64(F.lit(i), F.shiftrightunsigned(F.shiftleft("point", 64 - edges[i + 1]), 64 - edges[i + 1] + edges[i]))
-            for i in range(blocks)
-        ]
-    )
+    block = [F.shiftrightunsigned(F.shiftleft("point", 64 - end), 64 - end + start) for start, end in zip(edges, edges[1:])]
+    roots = F.array(*[F.xxhash64(F.lit(i * blocks + j), block[i], block[j]) for i, j in combinations(range(blocks), 2)])
     shards = staged(points.select(F.explode(roots).alias("shard"), "point", F.lit(True).alias("member")), "shards")
     small, found, step = [], [], 0
     while True:
@@ -244,6 +245,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFra
     known = points.join(linked, F.col("node") == F.col("point"), "left").select(
         "point", F.coalesce("component", "first").alias("component")
     )
+    known = staged(known, "components")  # written, so that Spark can split the rows of a frequent fingerprint
     return rows.join(known, F.col("fingerprint") == F.col("point")).select(
         "doc_id",
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
@@ -254,6 +256,6 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFra
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:
-    """``docs`` with one document left of each component."""
-    kept = near_duplicates(docs, shingle, bits).where("kept").select("doc_id", "stamp")
-    return keep_rows(docs, staged(kept, "representatives"))
+    """``docs`` with one document left of each component. All its columns stay,
+    whatever their names."""
+    return keep_rows(docs, near_duplicates(docs, shingle, bits))
