@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glassbox.sources.store import shared_root
+from glassbox.sources.store import dataset_tag, shared_root
 
 from . import alignment, exact_dedup, filter_audit, language, line_dedup, mixing, packing, pages, personal_data, quality, secrets, simhash, token_matrix
 from .frames import read_corpus, staged
@@ -45,9 +44,10 @@ def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets per document, scanned through a new ledger."""
+    """Secrets per document, scanned through the ledger of this input: another run
+    scans only texts that are new."""
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
-    found = secrets.scan_versions(docs, f"{shared_root(spark)}/corpus/ledger-{uuid.uuid4().hex}")
+    found = secrets.scan_versions(docs, f"{shared_root(spark)}/corpus/secrets-{dataset_tag(data_dir)}")
     base = ("assign", "access", "hex")
     return found.select(
         "doc_id",

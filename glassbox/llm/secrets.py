@@ -72,7 +72,7 @@ def scan_versions(
     """``versions`` without its text, plus ``blob`` and ``findings``.
 
     Each row is one version of one path; ``ledger`` is a folder on shared storage
-    that grows with every call. A null text is an empty blob. Equal texts are
+    that grows with every call and keeps each rule version apart. A null text is an empty blob. Equal texts are
     scanned once, however many rows hold them. An empty table scans nothing.
     """
     import pyarrow as pa
@@ -81,9 +81,10 @@ def scan_versions(
     blob = F.unhex(F.sha2(text_or_empty(text), 256)).alias("blob")
     other = [c for c in versions.columns if c not in (text, "blob", "findings")]
     version = F.xxhash64(*[F.col(f"`{c}`").cast("string") for c in other]) if other else F.lit(0).cast("bigint")
-    rows = staged(versions.select(*[F.col(f"`{c}`") for c in other], blob, version.alias("_version")), "versions")
+    row = F.struct(*[F.col(f"`{c}`") for c in other]) if other else F.struct(F.lit(None).cast("string").alias("nothing"))
+    rows = staged(versions.select(row.alias("row"), blob, version.alias("version")), "versions")
     seen = open_ledger(spark, ledger).where(F.col("rules") == rules).select("blob")
-    held = rows.groupBy("blob").agg(F.min("_version").alias("_version")).join(seen, "blob", "left_anti")
+    held = rows.groupBy("blob").agg(F.min("version").alias("version")).join(seen, "blob", "left_anti")
     unseen = staged(held, "unseen-blobs")
 
     def scan(batches):
@@ -92,8 +93,9 @@ def scan_versions(
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind)], ["blob", "findings"])
 
-    texts = versions.select(blob, text_or_empty(text).alias("text"), version.alias("_version"))
-    new = texts.join(unseen, ["blob", "_version"], "left_semi").select("blob", "text").mapInArrow(scan, f"blob binary, {FINDINGS}").groupBy("blob").agg(F.first("findings").alias("findings"))
-    new.select("blob", F.lit(rules).alias("rules"), "findings").write.mode("append").parquet(ledger)
+    texts = versions.select(blob, text_or_empty(text).alias("text"), version.alias("version"))
+    new = texts.join(unseen, ["blob", "version"], "left_semi").select("blob", "text").mapInArrow(scan, f"blob binary, {FINDINGS}").groupBy("blob").agg(F.first("findings").alias("findings"))
+    new.select("blob", F.lit(rules).alias("rules"), "findings").write.mode("append").partitionBy("rules").parquet(ledger)
     known = open_ledger(spark, ledger).where(F.col("rules") == rules).dropDuplicates(["blob"]).select("blob", "findings")
-    return rows.drop("_version").join(known, "blob")
+    known = staged(known.join(rows.select("blob").distinct(), "blob", "left_semi"), "findings")
+    return rows.join(known, "blob").select(*[F.col("row").getField(c).alias(c) for c in other], "blob", "findings")
