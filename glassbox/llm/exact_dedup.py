@@ -67,5 +67,6 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row left of each group of equal texts."""
-    return keep_rows(docs, staged(find_copies(docs).where("kept").select("doc_id", "stamp"), "originals"))
+    """``docs`` with one row left of each group of equal texts. All its columns stay,
+    whatever their names."""
+    return keep_rows(docs, find_copies(docs))

@@ -79,15 +79,23 @@ def row_stamp(text: str = "text") -> Column:
     return F.xxhash64(text_or_empty(text))
 
 
-def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``kept`` names by (doc_id, stamp).
+def whole_row(docs: DataFrame) -> Column:
+    """All columns of ``docs`` as one, so that none of their names can clash with those
+    that an operator adds."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
 
-    Rows alike in both are the same document loaded twice: one of them stays.
+
+def keep_rows(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judged`` (doc_id, stamp, kept) keeps.
+
+    The join takes the dropped rows, which are few. Rows alike in doc_id and stamp
+    are the same document loaded twice: one of them stays. ``docs`` may have further
+    columns of any name.
     """
-    named = docs.withColumn("_stamp", row_stamp())
-    chosen = kept.select(F.col("doc_id").alias("_id"), F.col("stamp").alias("_kept"))
-    found = named.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_stamp") == F.col("_kept")), "left_semi")
-    repeated = kept.groupBy("doc_id", "stamp").count().where("count > 1")
-    if not repeated.isEmpty():
-        found = found.dropDuplicates(["doc_id", "_stamp"])
-    return found.drop("_stamp")
+    judged = staged(judged.select(F.col("doc_id").alias("id"), F.col("stamp").alias("mark"), "kept"), "judged-rows")
+    rows = docs.select(whole_row(docs), "doc_id", row_stamp().alias("stamp"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("stamp") == F.col("mark"))
+    found = rows.join(judged.where("not kept"), same, "left_anti")
+    if not judged.where("kept").groupBy("id", "mark").count().where("count > 1").isEmpty():
+        found = found.dropDuplicates(["doc_id", "stamp"])
+    return found.select("row.*")

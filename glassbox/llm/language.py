@@ -14,8 +14,9 @@ from itertools import chain
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from .frames import in_slices, staged
+from .frames import in_slices, staged, whole_row
 
 MAX_GRAM = 5
 #: Letters of a word whose n-grams are formed at a time.
@@ -181,7 +182,7 @@ def keep_identified(docs: DataFrame) -> DataFrame:
     def keep(batches):
         own = LanguageModel(*shared.value)
         for batch in batches:
-            _, chances = own.predict(chain.from_iterable(in_slices(batch.column(text))))
+            _, chances = own.predict(chain.from_iterable(in_slices(batch.column(0).field(text))))
             yield batch.filter(pa.array([c > 0 for c in chances], pa.bool_()))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.select(whole_row(docs)).mapInArrow(keep, StructType([StructField("row", docs.schema)])).select("row.*")

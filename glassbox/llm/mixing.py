@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .frames import SPACES, WORDS, numbered, staged, text_or_empty
+from .frames import SPACES, WORDS, numbered, staged, text_or_empty, whole_row
 
 
 def words_in_text() -> Column:
@@ -130,22 +130,22 @@ def mix_report(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), ma
 
 
 def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), max_epochs: float = 3.0, seed: int = 7) -> DataFrame:
-    """The mixed corpus with the columns of ``docs``: one row per repetition of a
-    document. At most one document per source is cut, after a whole word, and
+    """The mixed corpus with the columns of ``docs``, whatever their names: one row per
+    repetition of a document. At most one document per source is cut, after a whole word, and
     its ``n_chars`` follows. Documents without words stay once where their
     source is taken whole at least once."""
     sized = staged(sized_documents(docs, seed), "sizes")
     plan = mixing_plan(sized, repeating_weights(sized.select("source").distinct(), weights), max_epochs)
-    plan = plan.select(*[F.col(c).alias(f"_{c}") for c in ("source", "whole", "cut_place", "cut_words")])
-    place = seeded_order(seed)
-    whole = F.col("_whole") + F.when(place < F.col("_cut_place"), 1).otherwise(0)
-    cut = F.when((place == F.col("_cut_place")) & (F.col("_cut_words") > 0), F.array("_cut_words")).otherwise(F.array().cast("array<bigint>"))
+    plan = plan.select(F.col("source").alias("planned"), "whole", "cut_place", "cut_words")
+    rows = docs.select(whole_row(docs), "text", "source", seeded_order(seed).alias("place"))
+    whole = F.col("whole") + F.when(F.col("place") < F.col("cut_place"), 1).otherwise(0)
+    cut = F.when((F.col("place") == F.col("cut_place")) & (F.col("cut_words") > 0), F.array("cut_words")).otherwise(F.array().cast("array<bigint>"))
     repeats = F.concat(F.array_repeat(F.lit(-1).cast("bigint"), whole.cast("int")), cut)
-    rows = docs.join(plan, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_words", F.explode(repeats))
+    rows = rows.join(plan, F.col("source").eqNullSafe(F.col("planned"))).select("row", "text", F.explode(repeats).alias("words"))
     tokens = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
     leading = F.when(F.col("text").rlike("^" + SPACES), 1).otherwise(0)
-    first = F.array_join(F.slice(tokens, F.lit(1), (F.col("_words") + leading).cast("int")), "")
-    rows = rows.withColumn("text", F.when(F.col("_words") < 0, F.col("text")).otherwise(first))
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(F.col("_words") < 0, F.col("n_chars")).otherwise(F.length("text")))
-    return rows.select(*[F.col(f"`{c}`") for c in docs.columns])
+    first = F.array_join(F.slice(tokens, F.lit(1), (F.col("words") + leading).cast("int")), "")
+    whole = F.col("words") < 0
+    rows = rows.select("row", "words", F.when(whole, F.col("text")).otherwise(first).alias("text"))
+    changed = {"text": F.col("text"), "n_chars": F.when(whole, F.col("row.n_chars")).otherwise(F.length("text"))} if "n_chars" in docs.columns else {"text": F.col("text")}
+    return rows.select(*[changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])

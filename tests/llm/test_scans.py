@@ -3,8 +3,10 @@ addresses and numbers here are made up for the tests."""
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
+import time
 
 from glassbox.llm import jobs, personal_data, secrets
 
@@ -76,6 +78,44 @@ def test_ledger_scans_each_blob_once_per_rule_version(spark, tmp_path):
     assert spark.read.parquet(ledger).count() == 8
 
 
+def plain_kinds(text, kinds):
+    """Strict spans by a plain search, by kind as listed, then start."""
+    name = "|".join("".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in n) for n in ("password", "passwd", "secret", "token", "api_?key"))
+    digits = lambda m: re.sub("[^0-9]", "", m[0])
+    rules = {
+        "assign": (rf"""({name})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 6),
+        "access": ("AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20),
+        "hex": ("[0-9a-f]+", lambda m: len(m[0]) >= 24),
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) < 256 for p in m[0].split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    }
+    return [(kind, *m.span()) for kind in kinds for m in re.finditer(rules[kind][0], text) if rules[kind][1](m)]
+
+
+def test_job_columns_match_a_plain_search(spark, tmp_path):
+    texts = [None, "", *strings(600)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    written = lambda spans: ",".join(f"{k}:{s}:{e}" for k, s, e in spans)
+    for job, kinds, by_start in ((jobs.scan_secrets, ("assign", "access", "hex"), True), (jobs.scan_personal_data, personal_data.STRICT_KINDS, False)):
+        for row in job(spark, str(tmp_path)).collect():
+            want = plain_kinds(texts[row.doc_id] or "", kinds)
+            want = sorted(want, key=lambda s: s[1]) if by_start else want
+            assert [row[f"n_{k}"] for k in kinds] == [sum(w[0] == k for w in want) for k in kinds]
+            assert row.base_sha256 == hashlib.sha256(written(want).encode()).hexdigest(), texts[row.doc_id]
+            spans = row.spans.split(",")
+            assert {written([w]) for w in want} <= set(spans)
+
+
+def test_long_texts_full_of_numbers():
+    """Made-up numbers: very long ones, and very many."""
+    assert [c[:3] for c in personal_data.candidates("1." + "0" * 5000 + ".1.1")] == [("ip", 0, 5006)]
+    start = time.process_time()
+    assert len(personal_data.candidates("030-12 0301 234 567 12-34 4111 1111 1111 1111 1.2.3.4 (030) 1234 5678 " * 60_000)) > 100_000
+    assert time.process_time() - start < 60
+
+
 def test_jobs_report_every_row(spark, tmp_path, monkeypatch):
     docs = documents(spark)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
