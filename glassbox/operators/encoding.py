@@ -93,10 +93,6 @@ def one_hot_exprs(
     return out
 
 
-def passthrough_features(columns: list[str]) -> list[EncodedFeature]:
-    return [EncodedFeature(c, c, None) for c in columns]
-
-
 _LINEAGE_SCHEMA = StructType(
     [
         StructField("position", IntegerType(), False),
@@ -152,18 +148,3 @@ def ordinal_expr(column: str, levels: list) -> Column:
     if expr is None:
         return unknown
     return F.when(q(column).isNull(), F.lit(None).cast("double")).otherwise(expr.otherwise(F.lit(-1.0)))
-
-
-def mean_impute_stats(train: DataFrame, columns: list[str]) -> dict[str, float | None]:
-    """Mean of each column over non-null, non-NaN training values."""
-    row = train.agg(
-        *[F.avg(F.when(~F.isnan(q(c).cast("double")), q(c).cast("double"))).alias(c) for c in columns]
-    ).first()
-    return {c: row[c] for c in columns}
-
-
-def impute_expr(column: str, mean: float | None) -> Column:
-    """The value as a double, with NULL or NaN replaced by ``mean``."""
-    v = q(column).cast("double")
-    fill = F.lit(mean).cast("double")
-    return F.when(v.isNull() | F.isnan(v), fill).otherwise(v)

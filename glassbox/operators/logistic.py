@@ -134,6 +134,12 @@ class MultinomialModel:
             out.append(expr)
         return out
 
+    def probabilities(self, x: np.ndarray) -> np.ndarray:
+        """Probability of each class for each row of ``x``."""
+        scores = x @ self.coef.T + self.intercept
+        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+        return odds / odds.sum(axis=1, keepdims=True)
+
     def predicted_class_expr(self, inputs: dict[str, Column] | None = None) -> Column:
         """Class with the highest probability; the lowest class wins exact ties."""
         scores = self.score_exprs(inputs)

@@ -19,11 +19,11 @@ from ..functions.metrics import classification_scores
 from ..functions.partials import grouped_vector_sums
 from ..functions.quantiles import approx_quantile_columns, box_stats
 from ..operators.encoding import standard_scale_stats, standardized
+from ..operators.explain import Linear, explain
 from ..operators.linear import grouped_moments
 from ..operators.logistic import LogisticModel, fit_logistic
-from ..operators.permutation import permutation_importance
+from ..operators.permutation import permutation_importance, permuted_rows
 from ..operators.shapley import (
-    linear_shap,
     shap_additivity,
     shap_beeswarm,
     shap_force,
@@ -192,7 +192,7 @@ def _balanced_accuracy_score(model: LogisticModel):
 def census_permutation_importance_table(model: LogisticModel, rows: DataFrame) -> DataFrame:
     test = rows.where(F.col("split") == "test").select(KEY, *FEATURES, "label")
     return permutation_importance(
-        test, KEY, FEATURES, _balanced_accuracy_score(model), PERMUTATION_REPEATS, seed=42, purpose="perm"
+        test, KEY, FEATURES, _balanced_accuracy_score(model), PERMUTATION_REPEATS, seed=42, purpose="perm", shuffle=permuted_rows
     )
 
 
@@ -334,13 +334,14 @@ def cross_validated_logit(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- explanations
 
 
+def linear_model(model: LogisticModel) -> Linear:
+    """The log-odds as a linear model of the standardised features."""
+    return Linear(model.intercept, dict(zip(FEATURES, map(float, model.coef))), dict(zip(FEATURES, model.z_exprs())))
+
+
 def census_explanations(model: LogisticModel, rows: DataFrame) -> DataFrame:
     """Linear Shapley values (log-odds) of test rows against all train rows."""
-    z = dict(zip(FEATURES, model.z_exprs()))
-    train_means = rows.where(F.col("split") == "train").agg(*[F.avg(z[f]).alias(f) for f in FEATURES]).first()
-    coef = {f: float(model.coef[j]) for j, f in enumerate(FEATURES)}
-    test = rows.where(F.col("split") == "test")
-    return linear_shap(test, KEY, FEATURES, z, coef, model.intercept, {f: float(train_means[f]) for f in FEATURES})
+    return explain(linear_model(model), rows.where(F.col("split") == "test"), KEY, rows.where(F.col("split") == "train"))
 
 
 def census_linear_shap(spark: SparkSession, data_dir: str) -> DataFrame:

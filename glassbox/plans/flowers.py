@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.metrics import classification_scores
 from ..operators.charts import joint_bins
+from ..operators.explain import Function, explain_function
 from ..operators.logistic import MultinomialModel, fit_multinomial
 from ..operators.splits import holdout_split
 from ..sources.loaders import FLOWER_FEATURES, FLOWER_KEY, flower_rows
@@ -69,3 +70,18 @@ def flower_boundary_study(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     inputs = {"sepal_width_cm": F.col("sepal_width"), "petal_width_cm": F.col("petal_width")}
     return grid.select("i", "j", "sepal_width", "petal_width", model.predicted_class_expr(inputs).alias("predicted_class"))
+
+
+def flower_class_shap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each held-out specimen gets its probability of every class: exact Shapley
+    values of the classifier's predictions against all train rows."""
+    model, rows = fit_flower_model(spark, data_dir)
+    classifier = Function(FLOWER_FEATURES, model.probabilities)
+    found = explain_function(classifier, rows.where(F.col("split") == "test"), FLOWER_KEY, rows.where(F.col("split") == "train"))
+    names = F.array(*[F.lit(int(c)) for c in model.classes])
+    return found.groupBy(FLOWER_KEY, names[F.col("output")].alias("class")).agg(
+        F.first("base_value").alias("base_value"),
+        F.sum(F.when(F.col("feature") == "sepal_width_cm", F.col("shap"))).alias("phi_sepal"),
+        F.sum(F.when(F.col("feature") == "petal_width_cm", F.col("shap"))).alias("phi_petal"),
+        F.first("prediction").alias("probability"),
+    )

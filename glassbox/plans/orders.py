@@ -4,16 +4,16 @@ orders?"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.metrics import regression_scores
 from ..functions.quantiles import box_stats
-from ..operators.encoding import category_levels, one_hot_exprs, one_hot_features, standard_scale_stats, standardized
 from ..operators.linear import fit_ridge, grouped_moments
 from ..operators.permutation import permutation_importance
+from ..operators.preprocessing import Preprocessing
 from ..operators.splits import holdout_split
-from ..sources.store import shared_root
+from ..sources.store import artifact_dir, shared_root
 from ..sources.tables import read_table
 
 KEY = "row_id"
@@ -67,14 +67,6 @@ def order_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _design(levels: dict, stats: dict) -> dict[str, Column]:
-    feats = one_hot_features(levels, CATEGORICAL)
-    design = {f.name: e for f, e in zip(feats, one_hot_exprs(feats, levels, unseen="zero"))}
-    for c in NUMERIC:
-        design[c] = standardized(c, stats[c])
-    return design
-
-
 def revenue_driver_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split orders, standardise and one-hot encode on train rows, fit a
     revenue ridge from distributed moments, and rank the raw order
@@ -87,9 +79,9 @@ def revenue_driver_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = order_features(spark, data_dir).where(complete).checkpoint(eager=True)
     rows = holdout_split(rows, KEY, seed=42, purpose="split")
     train = rows.where(F.col("split") == "train")
-    levels = category_levels(train, CATEGORICAL)
-    stats = standard_scale_stats(train, NUMERIC)
-    design = _design(levels, stats)
+    steps = {c: "one_hot" for c in CATEGORICAL} | {c: "standardise" for c in NUMERIC}
+    prepared = Preprocessing.fit_once(artifact_dir(spark, "revenue_driver_slice", data_dir, "steps"), train, steps, spark)
+    design = prepared.expressions()
     names = list(design)
     m = grouped_moments(train, {**design, TARGET: F.col(TARGET)}, [])[()]
     model = fit_ridge(m, names, TARGET, RIDGE_ALPHA)

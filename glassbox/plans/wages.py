@@ -33,9 +33,9 @@ from ..operators.encoding import (
     one_hot_exprs,
     one_hot_features,
     ordinal_expr,
-    passthrough_features,
 )
 from ..operators.exact_tree import exact_regression_tree
+from ..operators.explain import Product, explain
 from ..operators.linear import (
     LinearModel,
     Moments,
@@ -46,7 +46,7 @@ from ..operators.linear import (
     moments_table,
     r2_from_moments,
 )
-from ..operators.product_shapley import background_products, explain_products
+from ..operators.preprocessing import Preprocessing
 from ..operators.splits import holdout_split, repeated_kfold
 from ..sources.loaders import (
     WAGE_CATEGORICAL,
@@ -75,13 +75,14 @@ def wage_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_split(wage_rows(spark, data_dir), WAGE_KEY, seed=42, purpose="split")
 
 
-def wage_encoding(rows: DataFrame) -> tuple[dict, list[EncodedFeature]]:
-    """Vocabularies learned on train rows, and the design columns: one-hot
-    categories (two-level columns keep their second level), then the
+def wage_encoding(spark: SparkSession, data_dir: str) -> tuple[dict, list[EncodedFeature]]:
+    """Vocabularies learned on train rows once per input, and the design columns:
+    one-hot categories (two-level columns keep their second level), then the
     numeric columns as they are."""
-    levels = category_levels(rows.where(F.col("split") == "train"), WAGE_CATEGORICAL)
-    features = one_hot_features(levels, WAGE_CATEGORICAL) + passthrough_features(WAGE_NUMERIC)
-    return levels, features
+    steps = {c: "one_hot" for c in WAGE_CATEGORICAL} | {c: "pass" for c in WAGE_NUMERIC}
+    path = artifact_dir(spark, "wage_model", data_dir, "steps")
+    prepared = Preprocessing.fit_once(path, lambda: wage_split_rows(spark, data_dir).where(F.col("split") == "train"), steps, spark)
+    return prepared.levels, [EncodedFeature(*f) for f in prepared.features()]
 
 
 def wage_design(rows: DataFrame, levels: dict, features: list[EncodedFeature], unseen: str = "error") -> DataFrame:
@@ -102,7 +103,7 @@ def fit_wage_ridge(spark: SparkSession, data_dir: str):
     rows from one moments aggregation. Returns (model, design, features,
     train moments)."""
     rows = wage_split_rows(spark, data_dir)
-    levels, features = wage_encoding(rows)
+    levels, features = wage_encoding(spark, data_dir)
     design = wage_design(rows, levels, features)
     names = [f.name for f in features]
     variables = {n: q(n) for n in [*names, TARGET]}
@@ -147,7 +148,7 @@ def wage_one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicator values of every train and test interview in long form; an
     unseen test level fails the job."""
     rows = wage_split_rows(spark, data_dir)
-    levels, features = wage_encoding(rows)
+    levels, features = wage_encoding(spark, data_dir)
     indicators = [f for f in features if f.level is not None]
     wide = rows.select(WAGE_KEY, *one_hot_exprs(indicators, levels, unseen="error"))
     return wide.unpivot([WAGE_KEY], [f.name for f in indicators], "feature", "value")
@@ -155,7 +156,7 @@ def wage_one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wage_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoded design columns in order, with their source column and level."""
-    _, features = wage_encoding(wage_split_rows(spark, data_dir))
+    _, features = wage_encoding(spark, data_dir)
     return feature_lineage(spark, features)
 
 
@@ -163,7 +164,7 @@ def wage_feature_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """n, mean and sample standard deviation of each encoded feature over
     train rows (one unpivot + grouped aggregate with map-side combine)."""
     rows = wage_split_rows(spark, data_dir)
-    levels, features = wage_encoding(rows)
+    levels, features = wage_encoding(spark, data_dir)
     design = wage_design(rows, levels, features).where(F.col("split") == "train")
     long = design.unpivot([WAGE_KEY], [f.name for f in features], "feature", "value")
     return long.groupBy("feature").agg(
@@ -267,17 +268,20 @@ def wage_terms(model: LinearModel, features: list[EncodedFeature]) -> dict[str,
     }
 
 
+def wage_dollar_function(spark: SparkSession, data_dir: str) -> tuple[Product, DataFrame]:
+    """The predicted wage in dollars per hour, and the rows it applies to. Dollars are a
+    power of the linear predictor and so a product of one factor per raw column."""
+    model, design, features, _ = fit_wage_ridge(spark, data_dir)
+    factors = {c: F.pow(F.lit(10.0), term) for c, term in wage_terms(model, features).items()}
+    return Product(10.0 ** model.raw_weights()[0], factors), design
+
+
 def wage_dollar_exact_shap(spark: SparkSession, data_dir: str) -> DataFrame:
     """What moved each held-out interview's predicted wage, in dollars per hour:
-    exact Shapley values against all train rows. Dollars are a power of the
-    linear predictor and so a product of one factor per raw column."""
-    model, design, features, _ = fit_wage_ridge(spark, data_dir)
-    factors = design.select(
-        WAGE_KEY, "split", *[F.pow(F.lit(10.0), term).alias(c) for c, term in wage_terms(model, features).items()]
-    )
-    background = background_products(factors.where(F.col("split") == "train"), EXPLAINED_COLUMNS)
-    test = factors.where(F.col("split") == "test")
-    return explain_products(test, WAGE_KEY, EXPLAINED_COLUMNS, 10.0 ** model.raw_weights()[0], background)
+    exact Shapley values against all train rows."""
+    dollars, design = wage_dollar_function(spark, data_dir)
+    found = explain(dollars, design.where(F.col("split") == "test"), WAGE_KEY, design.where(F.col("split") == "train"))
+    return found.select(WAGE_KEY, F.col("feature").alias("column"), "shap", "base_value", "prediction")
 
 
 def wage_regression_tree(spark: SparkSession, data_dir: str) -> DataFrame:

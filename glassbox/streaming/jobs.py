@@ -143,12 +143,12 @@ def saved_scoring_model(spark: SparkSession, data_dir: str):
     stream first starts, and read back on every later start, so that one model
     scores all rows."""
     from ..operators.linear import LinearModel
-    from ..plans.wages import fit_wage_ridge, wage_encoding, wage_split_rows
+    from ..plans.wages import fit_wage_ridge, wage_encoding
 
     path = stream_dir(spark, "wage_stream_scoring", data_dir, "model")
     if committed_attempt(spark, path) is None:
         model, _, _, _ = fit_wage_ridge(spark, data_dir)
-        levels, _ = wage_encoding(wage_split_rows(spark, data_dir))
+        levels, _ = wage_encoding(spark, data_dir)
         intercept, weights = model.raw_weights()
         stored = {"features": model.features, "weights": [float(w) for w in weights], "intercept": intercept, "levels": levels}
         write_once(spark.createDataFrame([(json.dumps(stored),)], "model string"), path)

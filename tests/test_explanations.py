@@ -9,16 +9,21 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from glassbox.operators.explain import choose_method
 from glassbox.operators.treeshap import (
+    Leaf,
     background_patterns,
     count_background_patterns,
     exact_shapley,
     interventional_tree_shap,
     leaves_from_nodes,
     path_dependent_tree_shap,
+    predict_leaves,
 )
 from glassbox.plans import bits, census
 
+from .helpers import assert_same_rows, spark_rows
+
 
 def _toy_tables(spark) -> str:
     """Made-up bit-pattern sets for the test: the classic 400/100/100/400
@@ -137,9 +142,9 @@ def test_explainers_suit_model_and_background(spark, tiny):
     from glassbox.plans import explainers
 
     with pytest.raises(ValueError, match="without a background"):
-        explainers.choose_method("trees", False, interventional=True)
+        choose_method("trees", False, interventional=True)
     with pytest.raises(ValueError, match="without a background"):
-        explainers.choose_method("function", False)
+        choose_method("function", False)
     report = explainers.explainer_choice_report(spark, tiny).toPandas().set_index("request")
     assert report.method.to_dict() == {
         "census_logit": "linear",
@@ -213,3 +218,57 @@ def test_leaf_boxes_reproduce_mllib_boosted_predictions(spark):
         pred += leaf.value * ((v > leaf.lower) & (v <= leaf.upper)).all(axis=1)
     expected = np.array([r.prediction for r in model.transform(data).select("prediction").collect()])
     np.testing.assert_allclose(pred, expected, rtol=1e-12, atol=1e-12)
+
+
+def test_a_function_alone_is_explained_as_the_trees_it_hides(spark, monkeypatch):
+    """A made-up forest of stumps and deeper trees, given once as trees and once as a function."""
+    from glassbox.operators import explain as ex
+
+    monkeypatch.setattr(ex, "POINTS", 3)
+    monkeypatch.setattr(ex, "OTHERS", 7)
+    leaf = lambda features, lower, upper, value: Leaf(np.array(features), np.array(lower, float), np.array(upper, float), np.full(len(features), 0.5), value)
+    far = np.inf
+    leaves = [leaf([0], [-far], [1], 2.0), leaf([0, 1], [1, -far], [far, 2], -1.0), leaf([0, 1], [1, 2], [far, far], 4.0), leaf([2, 1], [0, 1], [far, far], 3.0)]
+    draw = np.random.default_rng(3)
+    rows = spark.createDataFrame([(i, *map(float, draw.integers(0, 4, 3))) for i in range(60)], "k long, a double, b double, c double")
+    background = rows.where("k >= 20")
+    names = ["a", "b", "c"]
+    want = ex.explain(ex.Trees(names, leaves), rows.where("k < 20"), "k", background)
+    got = ex.explain(ex.Function(names, lambda x: predict_leaves(x, leaves)), rows.where("k < 20"), "k", background)
+    assert got.count() == 60
+    assert_same_rows(spark_rows(got), spark_rows(want.select(*got.columns)))
+
+
+def test_flower_classes_share_out_their_probabilities(spark, tiny):
+    from glassbox.plans.flowers import fit_flower_model, flower_class_shap
+
+    got = flower_class_shap(spark, tiny).toPandas()
+    model, rows = fit_flower_model(spark, tiny)
+    x = {split: rows.where(f"split = '{split}'").toPandas() for split in ("train", "test")}
+    widths = ["sepal_width_cm", "petal_width_cm"]
+    train = x["train"][widths].to_numpy()
+    assert len(got) == len(x["test"]) * len(model.classes)
+    for row in x["test"].head(20).itertuples():
+        own = np.array([getattr(row, w) for w in widths])
+        value = lambda *mine: model.probabilities(np.where(np.isin([0, 1], mine), own, train)).mean(axis=0)
+        sepal = (value(0) - value() + value(0, 1) - value(1)) / 2
+        mine = got[got.specimen_id == row.specimen_id].sort_values("class")
+        np.testing.assert_allclose(mine.phi_sepal, sepal, atol=1e-9)
+        np.testing.assert_allclose(mine.base_value + mine.phi_sepal + mine.phi_petal, mine.probability, atol=1e-9)
+        np.testing.assert_allclose(mine.probability, value(0, 1), atol=1e-9)
+
+
+def test_computed_donors_shuffle_one_column(spark):
+    from glassbox.operators.permutation import donor_places, shuffled_rows
+
+    for n in (1, 2, 3, 10, 1001):
+        assert sorted(donor_places(np.arange(n), n, 1, "x")) == list(range(n))
+    rows = spark.createDataFrame([(7 * i % 101, float(i), f"t{i % 13}", i) for i in range(101)], "k long, a double, b string, c int")
+    out = shuffled_rows(rows, "k", ["a", "b"], 2).toPandas()
+    source = rows.toPandas().sort_values("k")
+    for (feature, repeat), group in out.groupby(["feature", "repeat"]):
+        group = group.sort_values("k")
+        places = donor_places(np.arange(101), 101, 42, "perm", feature, repeat)
+        assert group[feature].tolist() == source[feature].to_numpy()[places].tolist()
+        other = "b" if feature == "a" else "a"
+        assert group[other].tolist() == source[other].tolist() and group["c"].tolist() == source["c"].tolist()

@@ -140,7 +140,7 @@ def test_stream_scoring_quarantines_unseen_levels(spark, tiny):
     odd_row = raw.limit(1).withColumn("respondent_id", F.lit(-1).cast("long")).withColumn("OCCUPATION", F.lit("astronaut"))
     raw.unionByName(odd_row).coalesce(1).write.parquet(os.path.join(folder, "wage_survey.parquet"))
     model, _, _, _ = wages.fit_wage_ridge(spark, tiny)
-    levels, _ = wages.wage_encoding(wages.wage_split_rows(spark, tiny))
+    levels, _ = wages.wage_encoding(spark, tiny)
     target, quarantine = os.path.join(folder, "scored"), os.path.join(folder, "quarantine")
     jobs.wage_scoring_stream(spark, folder, os.path.join(folder, "ckpt"), target, quarantine, model, levels).awaitTermination()
     scored = jobs.read_batches(spark, target, jobs.SCORED_SCHEMA).toPandas()
