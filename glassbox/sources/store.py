@@ -50,14 +50,20 @@ def dataset_tag(data_dir: str) -> str:
     return hashlib.md5(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
+def input_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """Length and modification time of every file at or below ``path``, by its location."""
+    fs, hpath = _filesystem(spark, path)
+    found, files = {}, fs.listFiles(hpath, True)
+    while files.hasNext():
+        status = files.next()
+        found[status.getPath().toString()] = f"{status.getLen()} {status.getModificationTime()}"
+    return found
+
+
 def contents_tag(spark: SparkSession, data_dir: str) -> str:
     """Changes whenever a file below ``data_dir`` is added, removed or rewritten:
     a hash of every file's path, length and modification time."""
-    fs, hpath = _filesystem(spark, data_dir)
-    found, files = [], fs.listFiles(hpath, True)
-    while files.hasNext():
-        status = files.next()
-        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    found = [f"{path} {version}" for path, version in input_files(spark, data_dir).items()]
     return hashlib.md5("\n".join([data_dir.rstrip("/"), *sorted(found)]).encode("utf-8")).hexdigest()[:12]
 
 
@@ -82,10 +88,27 @@ def artifact_dir(spark: SparkSession, job: str, data_dir: str, artifact: str) ->
     return f"{shared_root(spark)}/{_PACKAGE_DIR}/{CODE_TAG}/{job}/{contents_tag(spark, data_dir)}/{artifact}"
 
 
-def stream_dir(spark: SparkSession, job: str, data_dir: str, part: str) -> str:
-    """Folder of a stream's state or target. It outlives changes of the code and
-    new input files, so a restarted stream goes on where it stopped."""
-    return f"{shared_root(spark)}/{_PACKAGE_DIR}/streams/{job}/{dataset_tag(data_dir)}/{part}"
+def stream_dir(spark: SparkSession, job: str, data_dir: str, table: str) -> str:
+    """Folder of a stream's checkpoint, target and model. It outlives changes of the code
+    and new input files, so a restarted stream goes on where it stopped.
+
+    A file stream reads each path once. If a known file has been rewritten, the stream
+    starts anew in a folder of its own, so that the table's new rows count.
+    """
+    root = f"{shared_root(spark)}/{_PACKAGE_DIR}/streams/{job}/{dataset_tag(data_dir)}"
+    now = input_files(spark, f"{data_dir.rstrip('/')}/{table}.parquet")
+    generation = 0
+    while True:
+        base = f"{root}/{generation:06d}"
+        fs, hpath = _filesystem(spark, f"{base}/inputs")
+        known = dict(spark.read.parquet(f"{base}/inputs").collect()) if fs.exists(hpath) else {}
+        if all(now.get(path, version) == version for path, version in known.items()):
+            break
+        generation += 1
+    new = [(path, version) for path, version in now.items() if path not in known]
+    if new:
+        spark.createDataFrame(new, "path string, version string").coalesce(1).write.mode("append").parquet(f"{base}/inputs")
+    return base
 
 
 def _filesystem(spark: SparkSession, path: str):

@@ -5,12 +5,20 @@ batch id, below a target folder. A batch replayed after a restart finds its
 folder committed and writes nothing; a folder left half-written by a crash
 is ignored because readers only take committed folders. Together with the
 query checkpoint this gives each row exactly once in the target.
+
+An upserted table is cut into buckets by key. A micro-batch rewrites the buckets that
+it touches, each merged with its last version, and leaves the others alone.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ..sources.loaders import latest_versions
 from ..sources.store import _filesystem, committed_attempt, write_once
 
 
@@ -40,3 +48,40 @@ def read_batches(spark: SparkSession, target: str, schema) -> DataFrame:
     if not dirs:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*dirs)
+
+
+#: Parts of an upserted table, by a hash of the key.
+BUCKETS = 64
+
+
+def upsert_batch(batch: DataFrame, target: str, batch_id: int, key: str, version: str, buckets: int = BUCKETS) -> None:
+    """Merge a micro-batch into the table at ``target``: per ``key`` the row with the greatest
+    ``version`` stays. A replayed batch changes nothing."""
+    spark = batch.sparkSession
+    own = latest_versions(batch, key, version, batch.columns).withColumn("bucket", F.pmod(F.hash(key), F.lit(buckets)))
+    own = own.persist()
+    touched = {r[0] for r in own.select("bucket").distinct().collect()}
+    held = [spark.read.schema(batch.schema).parquet(path).withColumn("bucket", F.lit(b)) for b, path in _buckets(spark, target, batch_id).items() if b in touched]
+    merged = latest_versions(reduce(DataFrame.unionByName, held, own), key, version, own.columns)
+    write_once(merged.repartition("bucket"), f"{target}/batch={batch_id:012d}", ["bucket"])
+    own.unpersist()
+
+
+def _buckets(spark: SparkSession, target: str, before: int | None = None) -> dict[int, str]:
+    """The folder that holds each bucket's last version, of batches below ``before``."""
+    found = {}
+    for path in committed_batches(spark, target):
+        if before is not None and int(path.rsplit("/batch=", 1)[1].split("/")[0]) >= before:
+            continue
+        fs, hpath = _filesystem(spark, path)
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if name.startswith("bucket="):
+                found[int(name.removeprefix("bucket="))] = status.getPath().toString()
+    return found
+
+
+def read_upserted(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The upserted table at ``target``, one row per key (empty if nothing arrived)."""
+    folders = list(_buckets(spark, target).values())
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

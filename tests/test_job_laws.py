@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from glassbox.plans import census, passengers, wages
-from glassbox.streaming import jobs
+from glassbox.streaming import jobs, sinks
 
 
 def _train_design(spark, data_dir):
@@ -144,7 +144,7 @@ def test_stream_scoring_quarantines_unseen_levels(spark, tiny):
     target, quarantine = os.path.join(folder, "scored"), os.path.join(folder, "quarantine")
     jobs.wage_scoring_stream(spark, folder, os.path.join(folder, "ckpt"), target, quarantine, model, levels).awaitTermination()
     scored = jobs.read_batches(spark, target, jobs.SCORED_SCHEMA).toPandas()
-    held = spark.read.parquet(*jobs.committed_batches(spark, quarantine)).toPandas()
+    held = spark.read.parquet(*sinks.committed_batches(spark, quarantine)).toPandas()
     assert -1 not in set(scored.respondent_id)
     assert list(held.respondent_id) == [-1]
     assert scored.respondent_id.is_unique
