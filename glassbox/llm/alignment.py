@@ -19,7 +19,9 @@ from .frames import per_worker, text_or_empty
 #: Steps of the merge in one piece.
 PIECE_STEPS = 1 << 16
 #: Aligned words that a worker keeps, per generation; it holds two.
-_MAX_WORDS = 250_000
+_MAX_WORDS = 200_000
+#: Rows aligned or scored at a time: their links need far more memory than their texts.
+_SLICE_ROWS = 200
 #: White space next to a space: there the words of a text are not cut apart.
 _LOOSE = re.compile(r"\A | (?:\s|\Z)")
 _WIDTH = 8
@@ -180,8 +182,8 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     def align(batches):
         aligner = per_worker(f"aligner:{path_a}:{path_b}", lambda: Aligner(path_a, path_b))
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                ids, texts = batch.column(0).slice(at, 200), batch.column(1).slice(at, 200).to_pylist()
+            for at in range(0, batch.num_rows, _SLICE_ROWS):
+                ids, texts = batch.column(0).slice(at, _SLICE_ROWS), batch.column(1).slice(at, _SLICE_ROWS).to_pylist()
                 found = [f or (b"", b"", 0, 0) for f in aligner.aligned(texts)]
                 groups, links, n_a, n_b = zip(*found)
                 offsets = np.cumsum([0, *(len(x) // 8 for x in links)])
@@ -222,7 +224,7 @@ def score_links(aligned: DataFrame) -> DataFrame:
 
     def score(batches):
         pairs, counts, best = shared.value
-        for batch in batches:
+        for batch in (b.slice(at, _SLICE_ROWS) for b in batches for at in range(0, b.num_rows, _SLICE_ROWS)):
             links = batch.column(len(kept))
             place = np.searchsorted(pairs, links.flatten().to_numpy())
             ends = np.cumsum(links.value_lengths().to_numpy())
