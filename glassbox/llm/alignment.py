@@ -19,7 +19,7 @@ from .frames import per_worker, text_or_empty
 #: Steps of the merge in one piece.
 PIECE_STEPS = 1 << 16
 #: Aligned words that a worker keeps, per generation; it holds two.
-_MAX_WORDS = 200_000
+_MAX_WORDS = 60_000
 #: Rows aligned or scored at a time: their links need far more memory than their texts.
 _SLICE_ROWS = 200
 #: White space next to a space: there the words of a text are not cut apart.
