@@ -133,7 +133,8 @@ def box_stats(
 ) -> DataFrame:
     """Box-plot statistics per group: n, q1, median, q3 (exact, linear),
     whiskers at the most extreme values within ``whis`` x IQR of the
-    quartiles, the number of outliers beyond them, mean and sample sd."""
+    quartiles, the number of outliers beyond them, mean and sample sd. A null
+    group is a group like any other."""
     if not group_cols:
         return box_stats(df.withColumn("_all", F.lit(0)), value, ["_all"], whis).drop("_all")
     data = _values(df, value, group_cols)
@@ -141,7 +142,7 @@ def box_stats(
     fenced = quart.withColumn("_lo", F.col("q1") - F.lit(whis) * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + F.lit(whis) * (F.col("q3") - F.col("q1"))
     )
-    joined = data.join(fenced.select(*_g(group_cols), "_lo", "_hi"), on=group_cols)
+    joined = _with_group(data, fenced.select(*_g(group_cols), "_lo", "_hi"), group_cols)
     inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
     extra = joined.groupBy(*_g(group_cols)).agg(
         F.min(F.when(inside, F.col("_v"))).alias("whisker_lo"),
@@ -150,7 +151,7 @@ def box_stats(
         F.avg("_v").alias("mean"),
         F.stddev_samp("_v").alias("sd"),
     )
-    return quart.join(extra, on=group_cols).select(
+    return _with_group(quart, extra, group_cols).select(
         *_g(group_cols),
         F.col("n").cast("bigint").alias("n"),
         "q1",

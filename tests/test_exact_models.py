@@ -31,14 +31,15 @@ def grown(x, y, depth, node=1):
     return here | grown(x[left], y[left], depth - 1, 2 * node) | grown(x[~left], y[~left], depth - 1, 2 * node + 1)
 
 
-def test_tree_equals_brute_force(spark):
+@pytest.mark.parametrize("ranges", [3, 256])
+def test_tree_equals_brute_force(spark, ranges):
     rng = np.random.default_rng(11)
     x = np.column_stack([rng.integers(0, 3, 300), rng.integers(0, 12, 300), np.ones(300)]).astype(float)
     x = np.column_stack([x, x[:, 1]])  # a repeated column: ties go to the earlier one
     y = np.round(x[:, 0] * 2 + (x[:, 1] > 7) * 5 + rng.normal(size=300), 2)
     df = spark.createDataFrame([(*map(float, a), float(b)) for a, b in zip(x, y)], "a double, b double, c double, d double, y double")
     wanted = grown(x, y, 3)
-    got = exact_regression_tree(df, list("abcd"), "y", 3).collect()
+    got = exact_regression_tree(df, list("abcd"), "y", 3, ranges).collect()
     assert {r["node"] for r in got} == set(wanted)
     for r in got:
         feature, cut, n, mean, var = wanted[r["node"]]
