@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .quantiles import exact_quantile_columns
+from .quantiles import exact_quantile_columns, with_group
 
 # Floor of the percentage-error denominator (machine epsilon of a double).
 MAPE_EPSILON = 2.220446049250313e-16
@@ -41,7 +41,8 @@ def regression_scores(
     if not with_median:
         return sums
     med = exact_quantile_columns(scored, "_ae", group_cols, {"median_absolute_error": 0.5}).drop("n")
-    return sums.join(med, on=group_cols, how="left").select(
+    joined = with_group(sums, med, group_cols, "left") if group_cols else sums.join(med, how="left")
+    return joined.select(
         *_g(group_cols),
         "n",
         "median_absolute_error",

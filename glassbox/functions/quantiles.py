@@ -39,11 +39,11 @@ def _values(df: DataFrame, value: str | Column, group_cols: list[str]) -> DataFr
     return df.select(*_g(group_cols), v.cast("double").alias("_v")).where(F.col("_v").isNotNull()).checkpoint()
 
 
-def _with_group(rows: DataFrame, per_group: DataFrame, keys: list[str]) -> DataFrame:
+def with_group(rows: DataFrame, per_group: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join columns known per group; a null group matches itself."""
     renamed = per_group.withColumnsRenamed({k: f"_of_{k}" for k in keys})
     same = reduce(lambda a, b: a & b, [F.col(f"`{k}`").eqNullSafe(F.col(f"`_of_{k}`")) for k in keys])
-    return rows.join(renamed, same).drop(*[f"_of_{k}" for k in keys])
+    return rows.join(renamed, same, how).drop(*[f"_of_{k}" for k in keys])
 
 
 def exact_quantiles(
@@ -69,7 +69,7 @@ def _quantiles_of(data: DataFrame, group_cols: list[str], probs: list[float], ac
     around = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-delta, delta)})
     edges = data.groupBy(*groups).agg(F.percentile_approx("_v", around, accuracy).alias("_edges"))
     passed = [(F.col("_edges")[i] < F.col("_v")).cast("int") + (F.col("_edges")[i] <= F.col("_v")).cast("int") for i in range(len(around))]
-    placed = _with_group(data, edges, group_cols).select(*groups, "_v", reduce(add, passed).alias("_bucket"))
+    placed = with_group(data, edges, group_cols).select(*groups, "_v", reduce(add, passed).alias("_bucket"))
 
     ranks = [(float(p), F.lit(float(p)) * (F.col("n") - 1)) for p in probs]
     ends = [end(rank).cast("bigint") for _, rank in ranks for end in (F.floor, F.ceil)]
@@ -89,7 +89,7 @@ def _quantiles_of(data: DataFrame, group_cols: list[str], probs: list[float], ac
     )
     smaller = Window.partitionBy(*groups, "_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
     counted = (
-        _with_group(placed, buckets, [*group_cols, "_bucket"])
+        with_group(placed, buckets, [*group_cols, "_bucket"])
         .groupBy(*groups, "_bucket", "n", "_start", "_v")
         .agg(F.count(F.lit(1)).alias("_count"))
         .withColumn("_before", F.col("_start") + F.coalesce(F.sum("_count").over(smaller), F.lit(0)))
@@ -142,7 +142,7 @@ def box_stats(
     fenced = quart.withColumn("_lo", F.col("q1") - F.lit(whis) * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + F.lit(whis) * (F.col("q3") - F.col("q1"))
     )
-    joined = _with_group(data, fenced.select(*_g(group_cols), "_lo", "_hi"), group_cols)
+    joined = with_group(data, fenced.select(*_g(group_cols), "_lo", "_hi"), group_cols)
     inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
     extra = joined.groupBy(*_g(group_cols)).agg(
         F.min(F.when(inside, F.col("_v"))).alias("whisker_lo"),
@@ -151,7 +151,7 @@ def box_stats(
         F.avg("_v").alias("mean"),
         F.stddev_samp("_v").alias("sd"),
     )
-    return _with_group(quart, extra, group_cols).select(
+    return with_group(quart, extra, group_cols).select(
         *_g(group_cols),
         F.col("n").cast("bigint").alias("n"),
         "q1",

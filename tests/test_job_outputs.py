@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from glassbox.functions.metrics import regression_scores
 from glassbox.functions.quantiles import box_stats
 from glassbox.plans import boosting, census, flowers, wages
 
@@ -109,3 +110,10 @@ def test_box_statistics_keep_the_null_group(spark):
     got = {r["g"]: r for r in box_stats(rows, "v", ["g"]).collect()}
     assert (got[None]["n"], got[None]["median"], got[None]["mean"]) == (2, 2.0, 2.0)
     assert (got["a"]["n"], got["a"]["whisker_hi"]) == (1, 5.0)
+
+
+def test_scores_keep_the_null_group(spark):
+    rows = spark.createDataFrame([(None, 1.0, 2.0), (None, 3.0, 6.0), ("a", 5.0, 5.0)], "g string, y double, p double")
+    got = {r["g"]: r["median_absolute_error"] for r in regression_scores(rows, "y", "p", ["g"]).collect()}
+    assert got == {None: 2.0, "a": 0.0}
+    assert regression_scores(rows, "y", "p", []).first()["median_absolute_error"] == 1.0
