@@ -10,9 +10,10 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -25,10 +26,28 @@ _MAX_CACHED = 400_000
 _EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalpha())
 
 
+class LogFrequencies(NamedTuple):
+    """How frequent items are in each language. An item holds only the languages it
+    occurs in, so the size grows with the languages and not with their square."""
+
+    #: Log frequency, per language, of an item that the language lacks.
+    unseen: tuple[float, ...]
+    #: By item: (language, log frequency above ``unseen``) of each language that has it.
+    above: dict[str, tuple[tuple[int, float], ...]]
+
+    def mean(self, items: list[str]) -> list[float]:
+        """Mean log frequency of known items in each language."""
+        total = list(self.unseen)
+        for item in items:
+            for language, more in self.above[item]:
+                total[language] += more / len(items)
+        return total
+
+
 class LanguageModel:
     """Per-language log frequencies of words and n-grams, and a cache of scored words."""
 
-    def __init__(self, languages: list[str], words: dict[str, tuple], grams: dict[str, tuple]):
+    def __init__(self, languages: list[str], words: LogFrequencies, grams: LogFrequencies):
         self.languages, self.words, self.grams = languages, words, grams
         self._start()
 
@@ -36,21 +55,21 @@ class LanguageModel:
         self.rows: dict[str, int] = {}
         self.scores = np.zeros((1024, len(self.languages) + 1), np.float32)
 
-    def word_score(self, word: str) -> tuple | None:
+    def word_score(self, word: str) -> list[float] | None:
         """Log frequency per language; None for a word without letters."""
         word = word.strip(_EDGES).lower()
         if not any(map(str.isalpha, word)):
             return None
-        if word in self.words:
-            return self.words[word]
-        padded, found, grams = f"^{word}$", [], self.grams
+        if word in self.words.above:
+            return self.words.mean([word])
+        padded, found, grams = f"^{word}$", [], self.grams.above
         for at in range(len(padded) - 1):
             for size in range(min(MAX_GRAM, len(padded) - at), 0, -1):
-                score = grams.get(padded[at : at + size])
-                if score is not None:
-                    found.append(score)
+                gram = padded[at : at + size]
+                if gram in grams:
+                    found.append(gram)
                     break
-        return tuple(sum(column) / len(found) for column in zip(*found)) if found else (0.0,) * len(self.languages)
+        return self.grams.mean(found) if found else [0.0] * len(self.languages)
 
     def _learn(self, words: set[str]) -> None:
         need = len(self.rows) + len(words)
@@ -94,30 +113,38 @@ def held_out(parts: int = 4, part: int = 2) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
-def _log_frequencies(counts: DataFrame, languages: list[str], least: int, most: int) -> dict[str, tuple]:
-    """Log frequency per language of every item counted ``least`` times, at most ``most`` of them."""
-    sums = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(languages)]
-    items = counts.groupBy("item").agg(F.sum("n").alias("all"), *sums).where(F.col("all") >= least)
-    rows = items.orderBy(F.desc("all"), "item").limit(most).drop("all").collect()
-    totals = [sum(r[i + 1] for r in rows) + len(rows) for i in range(len(languages))]
-    return {r[0]: tuple(math.log((r[i + 1] + 0.5) / totals[i]) for i in range(len(languages))) for r in rows}
+def _log_frequencies(counts: DataFrame, languages: list[str], least: int, most: int) -> LogFrequencies:
+    """From (lang, item, n): the ``most`` most frequent items of each language, of those
+    counted ``least`` times in all languages together."""
+    in_all = F.sum("n").over(Window.partitionBy("item"))
+    often = counts.withColumn("all", in_all).where(F.col("all") >= least)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "item"))
+    chosen = often.withColumn("place", place).where(F.col("place") <= most).select("item").distinct()
+    found = often.join(chosen, "item", "left_semi").groupBy("item").agg(F.collect_list(F.struct("lang", "n")).alias("counts"))
+    index, totals, above = {lang: i for i, lang in enumerate(languages)}, [0] * len(languages), {}
+    for item, by_language in found.collect():
+        for lang, n in by_language:
+            totals[index[lang]] += n
+        above[item] = tuple((index[lang], math.log(2 * n + 1)) for lang, n in by_language)
+    return LogFrequencies(tuple(math.log(0.5 / (total + len(above) + 1)) for total in totals), above)
 
 
 def train_language_model(
-    labelled: DataFrame, documents_per_language: int = 4_000, most_words: int = 60_000, most_grams: int = 60_000
+    labelled: DataFrame, documents_per_language: int = 4_000, words_per_language: int = 20_000, grams_per_language: int = 20_000
 ) -> LanguageModel:
     """Learn from (text, lang) rows with a non-null lang.
 
     The fit reads a random sample of about ``documents_per_language`` texts of
-    each language and keeps the most frequent words and n-grams, so the model
-    has the same size whatever the corpus. Texts are drawn by their hash. Words of
+    each language and keeps each language's most frequent words and n-grams, so the
+    model's size depends on the number of languages alone. Texts are drawn by their
+    hash. Words of
     any length count, as some scripts write whole phrases without a space: n-grams
     are formed in overlapping pieces of a word, each n-gram once.
     """
     counts = {r["lang"]: r["count"] for r in labelled.where("lang is not null").groupBy("lang").count().collect()}
     languages = sorted(counts)
     if not languages:
-        return LanguageModel([], {}, {})
+        return LanguageModel([], LogFrequencies((), {}), LogFrequencies((), {}))
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, documents_per_language / counts[lang]))])
     drawn = labelled.where((F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)) < share[F.col("lang")])
     words = F.explode(F.split(F.lower("text"), r"[^\p{L}\p{M}'-]+"))
@@ -130,8 +157,9 @@ def train_language_model(
     grams = F.flatten(F.transform(places, lambda i: F.transform(F.sequence(F.lit(1), F.least(F.lit(MAX_GRAM), F.length(piece) - i + 1)), lambda n: F.substring(piece, i, n))))
     pieces = counted.select("lang", F.explode(overlapping).alias("piece"), "n").where("length(piece) > 1")
     pieces = pieces.select("lang", F.explode(grams).alias("item"), "n").groupBy("lang", "item").agg(F.sum("n").alias("n"))
+    pieces = staged(pieces, "letter-groups")
     return LanguageModel(
-        languages, _log_frequencies(counted, languages, 3, most_words), _log_frequencies(pieces, languages, 5, most_grams)
+        languages, _log_frequencies(counted, languages, 3, words_per_language), _log_frequencies(pieces, languages, 5, grams_per_language)
     )
 
 

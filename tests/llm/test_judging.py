@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 import time
 import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from glassbox.llm import language, pages, quality
@@ -57,8 +59,9 @@ def test_languages_on_held_out_documents(spark, small):
 
 
 def test_unseen_words_back_off_to_letter_groups():
-    words = {"der": (-1.0, -9.0), "the": (-9.0, -1.0)}
-    model = language.LanguageModel(["de", "en"], words, {"ung": (-1.0, -5.0), "ing": (-5.0, -1.0)})
+    words = language.LogFrequencies((-9.0, -9.0), {"der": ((0, 8.0),), "the": ((1, 8.0),)})
+    grams = language.LogFrequencies((-5.0, -5.0), {"ung": ((0, 4.0),), "ing": ((1, 4.0),)})
+    model = language.LanguageModel(["de", "en"], words, grams)
     assert model.predict(["der", "xxing", "the Zeitung", "12 !", None])[0] == ["de", "en", "en", "und", "und"]
 
 
@@ -74,7 +77,19 @@ def test_letter_groups_come_from_words_of_any_length(spark):
     for text, _ in rows:
         padded = f"^{text}$"
         counts.update(padded[i : i + n] for i in range(len(padded) - 1) for n in range(1, 6) if i + n <= len(padded))
-    assert set(model.grams) == {g for g, n in counts.items() if n >= 5}
+    assert set(model.grams.above) == {g for g, n in counts.items() if n >= 5}
+
+
+def test_every_language_has_words_of_its_own(spark):
+    """Made-up languages: a small one keeps its most frequent words beside a large one,
+    and every score is the log of a smoothed share."""
+    rows = [(" ".join(f"big{chr(97 + i)}" for i in range(20)), "large"), ("biga bigb bigc " * 50, "large"), ("tiny wee " * 3 + "biga", "small")]
+    model = language.train_language_model(spark.createDataFrame(rows, "text string, lang string"), words_per_language=3)
+    assert set(model.words.above) == {"biga", "bigb", "bigc", "tiny", "wee"}
+    counts = {"large": {"biga": 51, "bigb": 51, "bigc": 51}, "small": {"tiny": 3, "wee": 3, "biga": 1}}
+    for word in model.words.above:
+        shares = [(counts[lang].get(word, 0) + 0.5) / (sum(counts[lang].values()) + 6) for lang in ("large", "small")]
+        assert model.word_score(word) == pytest.approx([math.log(share) for share in shares])
 
 
 def test_language_of_odd_rows(spark):
