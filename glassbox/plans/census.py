@@ -19,7 +19,7 @@ from ..functions.metrics import classification_scores
 from ..functions.partials import grouped_vector_sums
 from ..functions.quantiles import approx_quantile_columns, box_stats
 from ..operators.encoding import standard_scale_stats, standardized
-from ..operators.explain import Linear, explain
+from ..operators.explain import Linear, explain_packed
 from ..operators.linear import grouped_moments
 from ..operators.logistic import LogisticModel, fit_logistic
 from ..operators.permutation import permutation_importance, permuted_rows
@@ -29,6 +29,7 @@ from ..operators.shapley import (
     shap_force,
     shap_global,
     shap_waterfall,
+    unpacked,
 )
 from ..operators.splits import holdout_split, repeated_stratified_kfold
 from ..sources.loaders import (
@@ -40,6 +41,7 @@ from ..sources.loaders import (
     census_latest,
     census_model_rows,
 )
+from ..sources.lookup import store_sorted, take_rows
 from ..sources.store import artifact_dir, committed_attempt, shared_root, write_once
 from ..sources.tables import nan_to_null, read_table
 
@@ -48,6 +50,7 @@ KEY = CENSUS_KEY
 N_SPLITS, N_REPEATS = 5, 5
 PERMUTATION_REPEATS = 10
 BACKGROUND_ROWS = 100
+EXTREME_PERSONS = 10
 
 
 # ---------------------------------------------------------------- loading
@@ -339,9 +342,14 @@ def linear_model(model: LogisticModel) -> Linear:
     return Linear(model.intercept, dict(zip(FEATURES, map(float, model.coef))), dict(zip(FEATURES, model.z_exprs())))
 
 
+def packed_explanations(model: LogisticModel, rows: DataFrame) -> DataFrame:
+    """Linear Shapley values (log-odds) of test rows against all train rows, a row per person."""
+    return explain_packed(linear_model(model), rows.where(F.col("split") == "test"), KEY, rows.where(F.col("split") == "train"))
+
+
 def census_explanations(model: LogisticModel, rows: DataFrame) -> DataFrame:
-    """Linear Shapley values (log-odds) of test rows against all train rows."""
-    return explain(linear_model(model), rows.where(F.col("split") == "test"), KEY, rows.where(F.col("split") == "train"))
+    """The same values, a row per person and feature."""
+    return unpacked(packed_explanations(model, rows), KEY)
 
 
 def census_linear_shap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,7 +362,7 @@ def census_linear_shap(spark: SparkSession, data_dir: str) -> DataFrame:
 def census_shap_additivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base value + sum of Shapley values against the prediction, per person."""
     model, rows = fit_census_logit(spark, data_dir)
-    return shap_additivity(census_explanations(model, rows), KEY)
+    return shap_additivity(packed_explanations(model, rows), KEY)
 
 
 def census_shap_global(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,13 +374,13 @@ def census_shap_global(spark: SparkSession, data_dir: str) -> DataFrame:
 def census_shap_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out explanation as a running total, largest effects first."""
     model, rows = fit_census_logit(spark, data_dir)
-    return shap_waterfall(census_explanations(model, rows), KEY, max_bars=10)
+    return shap_waterfall(packed_explanations(model, rows), KEY, max_bars=10)
 
 
 def census_shap_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positive and negative contributions stacked around each prediction."""
     model, rows = fit_census_logit(spark, data_dir)
-    return shap_force(census_explanations(model, rows), KEY)
+    return shap_force(packed_explanations(model, rows), KEY)
 
 
 def census_shap_beeswarm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,6 +390,22 @@ def census_shap_beeswarm(spark: SparkSession, data_dir: str) -> DataFrame:
     return shap_beeswarm(census_explanations(model, rows), bins=20)
 
 
+def census_extreme_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the model is surest: the explanations of the ten held-out persons with the
+    highest log-odds and the ten with the lowest, ties by person. All explanations are
+    stored in the order of the persons, so these and any others are looked up by key."""
+    path = artifact_dir(spark, "census_model", data_dir, "explanations")
+
+    def explanations() -> DataFrame:
+        return packed_explanations(*fit_census_logit(spark, data_dir))
+
+    store_sorted(spark, path, KEY, explanations)
+    stored = spark.read.parquet(committed_attempt(spark, f"{path}/rows")).select(KEY, "prediction")
+    ends = [stored.orderBy(order, KEY).limit(EXTREME_PERSONS) for order in (F.desc("prediction"), F.asc("prediction"))]
+    persons = sorted({r[KEY] for end in ends for r in end.collect()})
+    return unpacked(take_rows(spark, path, KEY, persons), KEY)
+
+
 def census_background_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """100 train persons chosen by the smallest keyed hash (a distributed
     top-k, independent of partitioning), with standardised features."""

@@ -132,8 +132,9 @@ def committed_attempt(spark: SparkSession, path: str) -> str | None:
     return sorted(done)[0][1] if done else None
 
 
-def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the committed artifact at ``path`` unless one exists.
+def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None, **options: str | int) -> DataFrame:
+    """Write ``df`` as the committed artifact at ``path`` unless one exists, with the
+    Parquet writer's ``options``.
 
     Returns the committed artifact read back, so callers continue from
     storage rather than from the lineage that produced it.
@@ -142,7 +143,7 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
     existing = committed_attempt(spark, path)
     if existing is None:
         target = f"{path}/attempt-{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").options(**options)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)

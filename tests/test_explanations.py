@@ -272,3 +272,56 @@ def test_computed_donors_shuffle_one_column(spark):
         assert group[feature].tolist() == source[feature].to_numpy()[places].tolist()
         other = "b" if feature == "a" else "a"
         assert group[other].tolist() == source[other].tolist() and group["c"].tolist() == source["c"].tolist()
+
+
+def test_views_of_single_rows_match_plain_loops(spark):
+    """Made-up explanations with ties and zeros, in both forms."""
+    from glassbox.operators import shapley
+
+    draw = np.random.default_rng(5)
+    made = {k: [(f, 0.0, float(v)) for f, v in zip("abcde", draw.integers(-3, 4, 5))] for k in range(30)}
+    rows = [(k, parts, 2.0, 2.0 + sum(p[2] for p in parts)) for k, parts in made.items()]
+    packed = spark.createDataFrame(rows, "k long, parts array<struct<feature string, value double, shap double>>, base_value double, prediction double")
+    bars, stacks = [], []
+    for k, parts, base, prediction in rows:
+        order = sorted(((f, s) for f, _, s in parts), key=lambda e: (-abs(e[1]), e[0]))
+        start = base
+        for step, (f, s) in enumerate([*order[:2], ("other", sum(s for _, s in order[2:]))], 1):
+            bars.append((k, step, f, s, start, start + s))
+            start += s
+        for side, sign in (("push_up", 1), ("push_down", -1)):
+            at = prediction
+            for place, (f, s) in enumerate([e for e in order if e[1] * sign > 0], 1):
+                stacks.append((k, side, place, f, s, min(at, at - s), max(at, at - s)))
+                at -= s
+    for form in (packed, shapley.unpacked(packed, "k").repartition(3)):
+        assert sorted(map(tuple, shapley.shap_waterfall(form, "k", max_bars=3).collect())) == sorted(bars)
+        assert sorted(map(tuple, shapley.shap_force(form, "k").collect())) == sorted(stacks)
+        assert all(r.gap == 0 for r in shapley.shap_additivity(form, "k").collect())
+    assert "Exchange" not in shapley.shap_waterfall(packed, "k")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_looking_up_rows_reads_few_files(spark, tmp_path):
+    from glassbox.sources.lookup import store_sorted, take_rows
+
+    rows = spark.range(1000).selectExpr("id * 7 % 1000 as k", "id").repartition(4)
+    repeated = rows.unionByName(rows.where("k = 30")).unionByName(spark.sql("select cast(null as bigint) k, 5L id"))
+    path = str(tmp_path / "sorted")
+    store_sorted(spark, path, "k", lambda: repeated, file_rows=50)
+    found = take_rows(spark, path, "k", [30, 31, 999, 5000])
+    assert sorted(r.k for r in found.collect()) == [30, 30, 31, 999]
+    assert len(found.inputFiles()) <= 3 < 20 <= len(spark.read.parquet(f"{path}/rows/*").inputFiles())
+    assert take_rows(spark, path, "k", [5000]).count() == take_rows(spark, path, "k", []).count() == 0
+    empty = str(tmp_path / "empty")
+    store_sorted(spark, empty, "k", lambda: rows.where("false"))
+    assert take_rows(spark, empty, "k", [1]).count() == 0
+
+
+def test_surest_predictions_are_explained(spark, tiny):
+    got = census.census_extreme_explanations(spark, tiny).toPandas()
+    every = census.census_linear_shap(spark, tiny).toPandas()
+    persons = every.drop_duplicates("person_id")
+    ends = [persons.sort_values(["prediction", "person_id"], ascending=[up, True]).head(10) for up in (True, False)]
+    assert set(got.person_id) == {p for end in ends for p in end.person_id}
+    wanted = every[every.person_id.isin(got.person_id)].sort_values(["person_id", "feature"])
+    np.testing.assert_allclose(got.sort_values(["person_id", "feature"]).shap, wanted.shap)
