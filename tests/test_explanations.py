@@ -176,6 +176,18 @@ def test_permuted_rows_shuffle_one_column_and_keep_its_type(spark):
         assert all(r[c] == before[r["k"]][c] for r in group for c in "abc" if c != feature)
 
 
+def test_shuffled_values_are_not_broadcast(spark, tmp_path):
+    """A small table gives many times more shuffled values than rows."""
+    from glassbox.operators.permutation import permuted_rows, shuffled_rows
+
+    spark.range(300).selectExpr("id as k", "id / 7 as a", "id / 3 as b").write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    for shuffle in (permuted_rows, shuffled_rows):
+        plan = shuffle(rows, "k", ["a", "b"], 50)._jdf.queryExecution().executedPlan().toString()
+        meeting = [line for line in plan.splitlines() if "Join [_rank" in line]
+        assert len(meeting) == 1 and "ShuffledHashJoin" in meeting[0] and "BuildRight" in meeting[0]
+
+
 def test_census_explanation_views_keep_their_laws(spark, tiny):
     model, rows = census.fit_census_logit(spark, tiny)
     expl = census.census_explanations(model, rows)
@@ -263,6 +275,7 @@ def test_computed_donors_shuffle_one_column(spark):
 
     for n in (1, 2, 3, 10, 1001):
         assert sorted(donor_places(np.arange(n), n, 1, "x")) == list(range(n))
+        assert donor_places(donor_places(np.arange(n), n, 1, "x"), n, 1, "x", inverse=True).tolist() == list(range(n))
     rows = spark.createDataFrame([(7 * i % 101, float(i), f"t{i % 13}", i) for i in range(101)], "k long, a double, b string, c int")
     out = shuffled_rows(rows, "k", ["a", "b"], 2).toPandas()
     source = rows.toPandas().sort_values("k")
