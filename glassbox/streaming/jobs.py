@@ -34,12 +34,18 @@ UPSERT_SCHEMA = StructType(
 )
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int = 1) -> DataFrame:
+#: What a micro-batch reads at most, unless a number of files is given. Each batch has
+#: fixed costs, so many small files should not be a batch each.
+BATCH_BYTES = 256 << 20
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema, files_per_batch: int | None = None) -> DataFrame:
     """A file stream over table ``name`` (a Parquet file or a folder of them)."""
     base = data_dir.rstrip("/")
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .option("basePath", base)
         .parquet(f"{base}/{name}.parque[t]")  # a pattern that matches this one name, file or folder
     )
@@ -55,7 +61,7 @@ def _upsert_stream(rows: DataFrame, checkpoint: str, target: str):
     return rows.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
-def census_upsert_stream(spark: SparkSession, data_dir: str, checkpoint: str, target: str, files_per_batch: int = 1):
+def census_upsert_stream(spark: SparkSession, data_dir: str, checkpoint: str, target: str, files_per_batch: int | None = None):
     """Start the stream that upserts intake rows as stored."""
     rows = table_stream(spark, data_dir, "census_income", CENSUS_INCOME, files_per_batch)
     return _upsert_stream(rows.select(*UPSERT_COLUMNS), checkpoint, target)
@@ -85,7 +91,7 @@ REASONS_SCHEMA = StructType(
 )
 
 
-def census_reasons_stream(spark: SparkSession, data_dir: str, checkpoint: str, target: str, model: dict, files_per_batch: int = 1):
+def census_reasons_stream(spark: SparkSession, data_dir: str, checkpoint: str, target: str, model: dict, files_per_batch: int | None = None):
     """Start the stream that upserts each person's log-odds and the feature that moved them
     most. A version that lacks a feature has neither, and so replaces an earlier reason."""
     rows = table_stream(spark, data_dir, "census_income", CENSUS_INCOME, files_per_batch)

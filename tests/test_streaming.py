@@ -81,6 +81,30 @@ def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     assert got == {i: 0 for i in range(300)} | {7: 1, 900: 4}
 
 
+def test_upserts_write_a_row_few_times(spark, tmp_path):
+    """Many batches that touch all buckets do not each write the whole table again."""
+    target, schema = str(tmp_path / "t"), "person_id long, v int, loaded_at int"
+    want = {}
+    for batch in range(8):
+        rows = [(i, batch, (7 * i + 3 * batch) % 8) for i in range(40 * batch, 40 * batch + 80)]
+        sinks.upsert_batch(spark.createDataFrame(rows, schema), target, batch, "person_id", "loaded_at", buckets=2)
+        for i, v, version in rows:
+            want[i] = max(want.get(i, (-1, -1)), (version, v))
+        got = {r.person_id: (r.loaded_at, r.v) for r in sinks.read_upserted(spark, target, spark.createDataFrame([], schema).schema).collect()}
+        assert got == want
+    written = sum(spark.read.parquet(path).count() for path in sinks.committed_batches(spark, target))
+    assert written <= 80 * 8 * 2.5
+
+
+def test_small_files_share_a_batch(spark, tiny):
+    raw = read_table(spark, tiny, "census_income")
+    folder = tempfile.mkdtemp(prefix="census-small-files-")
+    for i in range(4):
+        _publish(raw.where(f"person_id % 4 = {i}"), folder, f"{i}.parquet")
+    jobs.census_upsert_stream(spark, folder, f"{folder}/checkpoint", f"{folder}/target").awaitTermination()
+    assert len(sinks.committed_batches(spark, f"{folder}/target")) == 1
+
+
 def test_reasons_follow_corrections(spark, tiny):
     """Corrected persons are explained by their latest version; one that lacks a feature is not."""
     from glassbox.plans import census
