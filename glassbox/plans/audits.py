@@ -51,9 +51,10 @@ def census_group_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     model, rows = fit_census_logit(spark, data_dir)
     log_odds = model.log_odds_expr()
     test = rows.where(F.col("split") == "test").select(KEY, "label", _probability(log_odds).alias("probability"), (log_odds > 0).alias("taken"))
-    groups = census_clean(spark, data_dir).select(KEY, _longest({c: F.col(c) for c in CENSUS_TEXT}, "column", "level"))
+    texts = census_clean(spark, data_dir).select(KEY, *CENSUS_TEXT)
+    groups = _longest({c: F.col(c) for c in CENSUS_TEXT}, "column", "level")  # after the join, which so shuffles each person once
     positive = F.col("label") == 1
-    return test.join(groups, KEY).groupBy("column", "level").agg(
+    return test.join(texts, KEY).select("label", "probability", "taken", groups).groupBy("column", "level").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("label").alias("positive_rate"),
         F.avg("probability").alias("mean_probability"),

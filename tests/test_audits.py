@@ -127,3 +127,8 @@ def test_wage_gaps_and_errors(spark, tiny):
 def test_parts_of_a_row_are_named(spark):
     row = spark.range(1).select(audits._longest({"a": F.lit(1), "b": F.lit(2)}, "name", "value")).collect()
     assert [tuple(r) for r in row] == [("a", 1), ("b", 2)]
+
+
+def test_persons_are_joined_before_they_are_dealt_to_groups(spark, tiny):
+    plan = audits.census_group_audit(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("Generate ") < plan.index("Join ")
