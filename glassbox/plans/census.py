@@ -98,13 +98,19 @@ def census_hours_box_stats_approx(spark: SparkSession, data_dir: str) -> DataFra
 # ---------------------------------------------------------------- splits and scaling
 
 
+def census_stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modelling rows, committed once: splits and folds pass over them several times, and
+    finding each person's latest version takes a shuffle."""
+    path = artifact_dir(spark, "census_model", data_dir, "rows")
+    return write_once(census_model_rows(spark, data_dir), path)
+
+
 def census_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Modelling rows with the keyed train/test split, committed once to the
     shared folder; later jobs read them back instead of recomputing."""
     path = artifact_dir(spark, "census_model", data_dir, "split_rows")
     if committed_attempt(spark, path) is None:
-        rows = holdout_split(census_model_rows(spark, data_dir), KEY, seed=42, purpose="split")
-        return write_once(rows, path)
+        return write_once(holdout_split(census_stored_rows(spark, data_dir), KEY, seed=42, purpose="split"), path)
     return spark.read.parquet(committed_attempt(spark, path))
 
 
@@ -279,7 +285,7 @@ def fit_fold_logits(folds: DataFrame, scalers: dict, l2: float = 1.0, max_iter:
 
 def cross_validated_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_root(spark)
-    rows = census_model_rows(spark, data_dir).select(KEY, *FEATURES, "label")
+    rows = census_stored_rows(spark, data_dir).select(KEY, *FEATURES, "label")
     folds = repeated_stratified_kfold(rows, KEY, "label", N_SPLITS, N_REPEATS, seed=0, purpose="stratkfold")
     folds = folds.checkpoint(eager=True)
     variables = {f: F.col(f) for f in FEATURES}

@@ -132,3 +132,13 @@ def test_parts_of_a_row_are_named(spark):
 def test_persons_are_joined_before_they_are_dealt_to_groups(spark, tiny):
     plan = audits.census_group_audit(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
     assert 0 < plan.index("Generate ") < plan.index("Join ")
+
+
+def test_splits_and_folds_read_stored_rows(spark, tiny, monkeypatch):
+    """Finding the latest versions takes a shuffle, so it happens once."""
+    from glassbox.plans import census
+
+    census.census_stored_rows(spark, tiny)
+    monkeypatch.setattr(census, "census_model_rows", lambda spark, data_dir: spark.createDataFrame([], "person_id long"))
+    assert census.census_split_rows(spark, tiny).count() > 100
+    assert census.census_logit_cross_validate(spark, tiny).count() == 25
