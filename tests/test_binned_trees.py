@@ -100,3 +100,13 @@ def test_equal_labels_and_single_rows_stay_one_leaf(spark):
     rows = frame(spark, x, np.full(3, 7.0), fold=np.array([0, 1, 1])).withColumn("repeat", F.lit(0))
     got = bt.cross_validated_trees(rows, FEATURES, "y", min_rows=1).toPandas()
     assert list(got.prediction) == [7.0] * 3
+
+
+def test_boosting_passes_over_distinct_rows_only(spark, numbers):
+    x, y = numbers
+    bins = frame(spark, x + 3, y, _held=np.arange(240) % 4 == 0).withColumnRenamed("y", "_label")
+    blocks = bt._alike(bins.unionByName(bins), FEATURES).collect()
+    distinct = len(np.unique(np.column_stack([x, np.arange(240) % 4 == 0]), axis=0))
+    assert sum(len(b.n) for b in blocks) == distinct < 240
+    assert sum(b.n.sum() for b in blocks) == 480
+    assert sum(b.n @ (b.variance + b.left**2) for b in blocks) == pytest.approx(2 * (y**2).sum())
