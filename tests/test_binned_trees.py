@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from glassbox.operators import binned_trees as bt
-from glassbox.operators.treeshap import predict_leaves
+from glassbox.operators.treeshap import Leaf, predict_leaves
 from glassbox.plans.boosting import ensemble_leaves
 
 FEATURES = ["a", "b", "odd name"]
@@ -110,3 +110,18 @@ def test_boosting_passes_over_distinct_rows_only(spark, numbers):
     assert sum(len(b.n) for b in blocks) == distinct < 240
     assert sum(b.n.sum() for b in blocks) == 480
     assert sum(b.n @ (b.variance + b.left**2) for b in blocks) == pytest.approx(2 * (y**2).sum())
+
+
+def test_many_leaves_predict_as_one_by_one():
+    rng = np.random.default_rng(3)
+    leaves = []
+    for _ in range(50):
+        features = np.sort(rng.choice(4, rng.integers(0, 4), replace=False))
+        low, high = rng.integers(0, 5, len(features)).astype(float), rng.integers(4, 9, len(features)).astype(float)
+        low[rng.random(len(low)) < 0.3], high[rng.random(len(high)) < 0.3] = -np.inf, np.inf
+        leaves.append(Leaf(features, low, high, np.ones(len(features)), rng.normal()))
+    x = rng.integers(0, 9, (2500, 4)).astype(float)
+    x[0], x[1], x[2] = np.nan, np.inf, -np.inf
+    want = [sum(leaf.value for leaf in leaves if all(lo < row[f] <= hi for f, lo, hi in zip(leaf.features, leaf.lower, leaf.upper))) for row in x]
+    np.testing.assert_allclose(predict_leaves(x, leaves), want, atol=1e-12)
+    assert predict_leaves(x, []).tolist() == [0.0] * 2500
