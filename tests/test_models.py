@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
+import pickle
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import functions as F
 
 from glassbox.functions import quantiles as Q
 from glassbox.operators.logistic import fit_logistic
 from glassbox.operators.splits import holdout_split, stratified_quotas
+from glassbox.operators.trees import Forest, assemble, fit_forest_once, forest_node_table, predict_classes
 from glassbox.plans import census, passengers, wages
 
 
@@ -143,3 +146,22 @@ def test_fold_logits_equal_standalone_fits(spark, tiny):
     alone = fit_logistic(train, census.FEATURES, "label", {(): (center, scale)})[()]
     np.testing.assert_allclose(models[(1, 3)].coef, alone.coef, rtol=1e-8, atol=1e-10)
     assert models[(1, 3)].intercept == pytest.approx(alone.intercept, rel=1e-8)
+
+
+def test_a_stored_forest_predicts_as_mllib_does(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    x = np.round(rng.normal(size=(3000, 3)), 1)
+    y = (x[:, 0] * x[:, 1] + rng.normal(size=3000) > 0.5).astype(int)
+    rows = spark.createDataFrame([(*map(float, r), int(t)) for r, t in zip(x, y)], "a double, `b c` double, d double, y int")
+    features = ["a", "b c", "d"]
+    saved = fit_forest_once(spark, str(tmp_path), lambda: rows, features, "y", num_trees=23)
+    models = [RandomForestClassificationModel.load(folder) for folder in saved]
+    assert [m.getNumTrees for m in models] == [20, 3]  # Spark's driver never holds more trees than that
+    forest = Forest.load(spark, saved, 3)
+    found = predict_classes(rows, forest, features, ["a", "b c", "d", "y"])
+    raw = [{tuple(r[:4]): r.rawPrediction.toArray() for r in m.transform(assemble(rows, features)).collect()} for m in models]
+    assert {tuple(r[:4]): r.predicted for r in found.collect()} == {k: int((raw[0][k] + raw[1][k]).argmax()) for k in raw[0]}
+    assert forest_node_table(spark, saved, features).select("tree").distinct().count() == 23
+    assert len(pickle.dumps(forest)) < 50 * len(forest.nodes)  # what every executor gets
+    with pytest.raises(ValueError, match="missing"):
+        forest.predict(np.array([[1.0, np.nan, 0.0]]))
