@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from glassbox.operators import charts
+from glassbox.operators.shapley import shap_beeswarm
 from glassbox.operators.splits import key_rank
 from glassbox.plans import census, passengers, wages
 from glassbox.sources.tables import read_table
@@ -70,3 +71,14 @@ def test_preview_shows_the_first_respondents(spark, tiny):
     got = wages.wage_preview(spark, tiny).toPandas().sort_values("respondent_id")
     assert got.respondent_id.tolist() == table.respondent_id.head(5).tolist()
     assert got.WAGE.fillna(-1).tolist() == table.WAGE.head(5).fillna(-1).tolist()
+
+
+def test_a_beeswarm_gathers_no_feature_in_one_task(spark):
+    rows = spark.range(2000).selectExpr("if(id % 2 = 0, 'a', 'b') feature", "double(id) value", "double(id) shap")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        swarm = shap_beeswarm(rows)
+        assert "SortMergeJoin" not in swarm._jdf.queryExecution().executedPlan().toString()
+        assert {(r.feature, r.n) for r in swarm.collect()} == {("a", 50), ("b", 50)}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
