@@ -120,7 +120,8 @@ def census_correction_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every correction of a person's record did to the prediction, through which
     feature most, and whether the decision changed."""
     model, _ = fit_census_logit(spark, data_dir)
-    raw = read_table(spark, data_dir, "census_income").dropDuplicates([KEY, "loaded_at"])
+    # Dealt by person once, rows need no other shuffle to drop repeats and to order versions.
+    raw = read_table(spark, data_dir, "census_income").select(KEY, "loaded_at", *FEATURES).repartition(KEY).dropDuplicates([KEY, "loaded_at"])
     parts = {f: F.lit(float(w)) * z for f, w, z in zip(FEATURES, model.coef, model.z_exprs({f: nan_to_null(f) for f in FEATURES}))}
     versions = raw.select(KEY, "loaded_at", F.struct(*[x.alias(f) for f, x in parts.items()]).alias("now"))
     order = Window.partitionBy(KEY).orderBy("loaded_at")

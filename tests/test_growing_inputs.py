@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from glassbox.operators import charts
 from glassbox.operators.shapley import shap_beeswarm
 from glassbox.operators.splits import key_rank
-from glassbox.plans import census, passengers, wages
+from glassbox.plans import audits, census, passengers, wages
 from glassbox.sources.tables import read_table
 
 
@@ -73,6 +73,11 @@ def test_preview_shows_the_first_respondents(spark, tiny):
     assert got.WAGE.fillna(-1).tolist() == table.WAGE.head(5).fillna(-1).tolist()
 
 
+def test_corrections_are_shuffled_once(spark, tiny):
+    plan = audits.census_correction_effects(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_a_beeswarm_gathers_no_feature_in_one_task(spark):
     rows = spark.range(2000).selectExpr("if(id % 2 = 0, 'a', 'b') feature", "double(id) value", "double(id) shap")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
