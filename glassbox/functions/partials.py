@@ -43,9 +43,9 @@ def grouped_vector_sums(
                 continue
             x = pdf[value_cols].to_numpy(dtype=float)
             if group_cols:
-                keys = pd.Series(list(pdf[group_cols].itertuples(index=False, name=None)))
-                codes, uniques = pd.factorize(keys)
-                for g_idx, key in enumerate(uniques):
+                codes = pdf.groupby(group_cols, sort=False, dropna=False).ngroup().to_numpy()
+                firsts = np.unique(codes, return_index=True)[1]
+                for g_idx, key in enumerate(pdf[group_cols].iloc[firsts].itertuples(index=False, name=None)):
                     part = fn(key, x[codes == g_idx])
                     acc[key] = acc.get(key, 0.0) + part
             else:

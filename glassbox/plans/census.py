@@ -10,14 +10,14 @@ once per job, because the Newton fits pass over it several times.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from ..functions.keyed import keyed_hash
 from ..functions.metrics import classification_scores
 from ..functions.partials import grouped_vector_sums
-from ..functions.quantiles import approx_quantile_columns, box_stats
+from ..functions.quantiles import approx_quantile_columns, box_stats, with_group
 from ..operators.encoding import standard_scale_stats, standardized
 from ..operators.explain import Linear, explain_packed
 from ..operators.linear import grouped_moments
@@ -230,51 +230,84 @@ def census_logit_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame
     return cross_validated_logit(spark, data_dir)
 
 
-def fit_fold_logits(folds: DataFrame, scalers: dict, l2: float = 1.0, max_iter: int = 100, tol: float = 1e-10):
-    """Newton fits of every (repeat, fold) model from rows carrying their
-    fold per repeat: each pass ships a row once per repeat, and NumPy
-    evaluates the gradient and Hessian of all fits that train on it."""
-    from ..operators.logistic import LogisticModel
+class FoldDesign:
+    """Rows with the fold they have in every repeat, as the fits of all folds see them.
+
+    Rows are standardised once, for all fits together. Each fit's own standardised features
+    are a linear map of these, so its coefficients, gradients and Hessians are as well.
+    """
+
+    columns = [*FEATURES, "label", *[f"fold{r}" for r in range(N_REPEATS)]]
+
+    def __init__(self, scalers: dict):
+        p = len(FEATURES)
+        self.center = np.mean([center for center, _ in scalers.values()], axis=0) if scalers else np.zeros(p)
+        self.scale = np.mean([scale for _, scale in scalers.values()], axis=0) if scalers else np.ones(p)
+        self.maps = {}
+        for key, (center, scale) in scalers.items():
+            self.maps[key] = np.diag([1.0, *(self.scale / scale)])
+            self.maps[key][0, 1:] = (self.center - center) / scale
+
+    def weights(self, theta: dict) -> np.ndarray:
+        """Intercept and coefficients of each fit, a column per fit, for :meth:`rows`."""
+        return np.array([self.maps[key] @ th for key, th in theta.items()]).T
+
+    def rows(self, x: np.ndarray) -> np.ndarray:
+        p = len(FEATURES)
+        return np.hstack([np.ones((len(x), 1)), (x[:, :p] - self.center) / self.scale])
 
+    @staticmethod
+    def tested(x: np.ndarray, keys: list) -> np.ndarray:
+        """Whether a row is in the fold that each fit leaves out; NaN where it has no fold."""
+        fold = x[:, len(FEATURES) + 1 :][:, [r for r, _ in keys]]
+        return np.where(np.isnan(fold), np.nan, fold == np.array([k for _, k in keys]))
+
+
+def fold_columns() -> list[Column]:
+    """The fold of a (row, repeat) in its repeat's own column, null in the others."""
+    return [F.when(F.col("repeat") == r, F.col("fold")).alias(f"fold{r}") for r in range(N_REPEATS)]
+
+
+def fit_fold_logits(folds: DataFrame, scalers: dict, l2: float = 1.0, max_iter: int = 100, tol: float = 1e-10):
+    """Newton fits of every (repeat, fold) model from rows that carry their fold per repeat,
+    in a row each or in columns ``fold0``, ``fold1``...: in each pass NumPy evaluates the
+    gradients and Hessians of all fits with a few matrix products."""
     p = len(FEATURES)
-    size = (p + 1) * (p + 2)
+    if "repeat" in folds.columns:
+        folds = folds.select(*FEATURES, "label", *fold_columns())
+    design = FoldDesign(scalers)
+    upper = np.triu_indices(p + 1)
     theta = {key: np.zeros(p + 1) for key in scalers}
     done: dict = {}
     penalty = np.full(p + 1, l2)
     penalty[0] = 0.0
     for it in range(1, max_iter + 1):
-        active = {k: (scalers[k][0], scalers[k][1], v) for k, v in theta.items() if k not in done}
+        active = [key for key in theta if key not in done]
         if not active:
             break
-
-        def grad_hess(key, x, active=active):
-            out = np.zeros(N_SPLITS * size)
-            label, fold = x[:, p], x[:, p + 1]
-            for k in range(N_SPLITS):
-                if (key[0], k) not in active:
-                    continue
-                center, scale, th = active[(key[0], k)]
-                rows = x[fold != k]
-                z = np.hstack([np.ones((rows.shape[0], 1)), (rows[:, :p] - center) / scale])
-                prob = 0.5 * (1.0 + np.tanh(0.5 * (z @ th)))
-                g = z.T @ (prob - label[fold != k])
-                h = (z * (prob * (1.0 - prob))[:, None]).T @ z
-                out[k * size : (k + 1) * size] = np.concatenate([g, h.ravel()])
-            return out
-
-        sums = grouped_vector_sums(folds, [*FEATURES, "label", "fold"], ["repeat"], grad_hess, N_SPLITS * size)
-        for (r, k), (_, _, th) in active.items():
-            vec = sums.get((r,))
-            if vec is None:
-                done[(r, k)] = it
-                continue
-            part = vec[k * size : (k + 1) * size]
-            g = part[: p + 1] + penalty * th
-            h = part[p + 1 :].reshape(p + 1, p + 1) + np.diag(penalty)
-            step = np.linalg.lstsq(h, g, rcond=None)[0]
-            theta[(r, k)] = th - step
-            if np.max(np.abs(step)) <= tol * (1.0 + np.max(np.abs(theta[(r, k)]))):
-                done[(r, k)] = it
+        weights = design.weights({key: theta[key] for key in active})
+
+        def grad_hess(_, x, active=active, weights=weights):
+            u = design.rows(x)
+            trained = design.tested(x, active) == 0
+            prob = 0.5 * (1.0 + np.tanh(0.5 * (u @ weights)))
+            gradients = u.T @ ((prob - x[:, p : p + 1]) * trained)
+            hessians = (u[:, upper[0]] * u[:, upper[1]]).T @ (prob * (1.0 - prob) * trained)
+            return np.vstack([gradients, hessians]).ravel()
+
+        slots = p + 1 + len(upper[0])
+        sums = grouped_vector_sums(folds, design.columns, [], grad_hess, slots * len(active))
+        parts = sums.get((), np.zeros(slots * len(active))).reshape(slots, len(active))
+        for key, part in zip(active, parts.T):
+            th, own = theta[key], design.maps[key]
+            h = np.zeros((p + 1, p + 1))
+            h[upper] = part[p + 1 :]
+            h = h + np.triu(h, 1).T
+            g = own.T @ part[: p + 1] + penalty * th
+            step = np.linalg.lstsq(own.T @ h @ own + np.diag(penalty), g, rcond=None)[0]
+            theta[key] = th - step
+            if np.max(np.abs(step)) <= tol * (1.0 + np.max(np.abs(theta[key]))):
+                done[key] = it
     if len(done) < len(theta):
         raise RuntimeError(f"{len(theta) - len(done)} of {len(theta)} fits did not converge in {max_iter} Newton steps")
     return {
@@ -283,15 +316,23 @@ def fit_fold_logits(folds: DataFrame, scalers: dict, l2: float = 1.0, max_iter:
     }
 
 
+def census_fold_rows(rows: DataFrame) -> DataFrame:
+    """Each person once, with the fold of every repeat in columns ``fold0``, ``fold1``...
+    Only keys and labels are ranked; the features join them afterwards."""
+    folds = repeated_stratified_kfold(rows.select(KEY, "label"), KEY, "label", N_SPLITS, N_REPEATS, seed=0, purpose="stratkfold")
+    own = folds.select(KEY, *fold_columns()).groupBy(KEY).agg(*[F.max(f"fold{r}").alias(f"fold{r}") for r in range(N_REPEATS)])
+    return with_group(rows, own, [KEY])
+
+
 def cross_validated_logit(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_root(spark)
     rows = census_stored_rows(spark, data_dir).select(KEY, *FEATURES, "label")
-    folds = repeated_stratified_kfold(rows, KEY, "label", N_SPLITS, N_REPEATS, seed=0, purpose="stratkfold")
-    folds = folds.checkpoint(eager=True)
+    folds = census_fold_rows(rows).checkpoint(eager=True)
     variables = {f: F.col(f) for f in FEATURES}
     centre = rows.agg(*[F.avg(f).alias(f) for f in FEATURES]).first()
     shift = np.array([centre[f] or 0.0 for f in FEATURES], dtype=float)
-    by_fold = grouped_moments(folds, variables, ["repeat", "fold"], shift)
+    long = folds.select(*FEATURES, F.posexplode(F.array(*[f"fold{r}" for r in range(N_REPEATS)])).alias("repeat", "fold"))
+    by_fold = grouped_moments(long, variables, ["repeat", "fold"], shift)
     scalers = {}
     for r in range(N_REPEATS):
         for k in range(N_SPLITS):
@@ -304,31 +345,21 @@ def cross_validated_logit(spark: SparkSession, data_dir: str) -> DataFrame:
             sd = np.sqrt(np.maximum(np.diag(train.scatter), 0.0) / train.n)
             scalers[(r, k)] = (train.mean, np.where(sd > 0, sd, 1.0))
     models = fit_fold_logits(folds, scalers)
-    params = {key: (m.center, m.scale, m.intercept, m.coef) for key, m in models.items()}
-    p = len(FEATURES)
-
-    def hits(key, x, params=params, p=p):
-        out = np.zeros(8 * N_SPLITS)
-        label, fold = x[:, p], x[:, p + 1]
-        for k in range(N_SPLITS):
-            if (key[0], k) not in params:
-                continue
-            center, scale, b, w = params[(key[0], k)]
-            pred = ((b + ((x[:, :p] - center) / scale) @ w) > 0).astype(float)
-            is_test = (fold == k).astype(int)
-            for role in (0, 1):
-                for c in (0, 1):
-                    sel = (is_test == role) & (label == c)
-                    out[8 * k + role * 4 + c * 2] += sel.sum()
-                    out[8 * k + role * 4 + c * 2 + 1] += (pred[sel] == c).sum()
-        return out
-
-    per_repeat = grouped_vector_sums(folds, [*FEATURES, "label", "fold"], ["repeat"], hits, 8 * N_SPLITS)
-    counts = {
-        (key[0], k): vec[8 * k : 8 * (k + 1)] for key, vec in per_repeat.items() for k in range(N_SPLITS) if (key[0], k) in params
-    }
+    p, keys = len(FEATURES), sorted(models)
+    design = FoldDesign(scalers)
+    weights = design.weights({key: np.array([models[key].intercept, *models[key].coef]) for key in keys}) if keys else None
+
+    def hits(_, x):
+        """Rows and right predictions per role (train, test), class and fit."""
+        label = x[:, p : p + 1]
+        right = (design.rows(x) @ weights > 0) == (label == 1)
+        tested = design.tested(x, keys)
+        counted = [(tested == role) & (label == c) for role in (0, 1) for c in (0, 1)]
+        return np.array([part.sum(axis=0) for own in counted for part in (own, own & right)], float).ravel()
+
+    counts = grouped_vector_sums(folds, design.columns, [], hits, 8 * len(keys)).get((), np.zeros(0)) if keys else np.zeros(0)
     result = []
-    for (r, k), v in sorted(counts.items()):
+    for (r, k), v in zip(keys, counts.reshape(8, -1).T):
 
         def bacc(role):
             recalls = [v[role * 4 + c * 2 + 1] / v[role * 4 + c * 2] for c in (0, 1) if v[role * 4 + c * 2] > 0]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from glassbox.operators import charts
 from glassbox.operators.shapley import shap_beeswarm
-from glassbox.operators.splits import key_rank
+from glassbox.operators.splits import key_rank, repeated_stratified_kfold
 from glassbox.plans import audits, census, passengers, wages
 from glassbox.sources.tables import read_table
 
@@ -87,3 +87,14 @@ def test_a_beeswarm_gathers_no_feature_in_one_task(spark):
         assert {(r.feature, r.n) for r in swarm.collect()} == {("a", 50), ("b", 50)}
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_person_with_all_its_folds_counts_in_every_fit(spark, tiny):
+    rows = census.census_stored_rows(spark, tiny).select("person_id", *census.FEATURES, "label").cache()
+    packed = census.census_fold_rows(rows).cache()
+    assert packed.count() == rows.count()
+    long = repeated_stratified_kfold(rows, "person_id", "label", 5, 5, seed=0, purpose="stratkfold")
+    scaler = (np.full(6, 20.0), np.array([10.0, 1e5, 3.0, 7e3, 400.0, 12.0]))
+    once, per_repeat = (census.fit_fold_logits(folds, {(0, 1): scaler, (4, 2): scaler}) for folds in (packed, long))
+    for key, model in once.items():
+        assert [model.intercept, *model.coef] == pytest.approx([per_repeat[key].intercept, *per_repeat[key].coef])
