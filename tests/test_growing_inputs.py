@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from glassbox.operators import charts
+from glassbox.operators.permutation import permuted_rows
 from glassbox.operators.shapley import shap_beeswarm
 from glassbox.operators.splits import key_rank, repeated_stratified_kfold
 from glassbox.plans import audits, census, passengers, wages
@@ -73,6 +74,12 @@ def test_preview_shows_the_first_respondents(spark, tiny):
     assert got.WAGE.fillna(-1).tolist() == table.WAGE.head(5).fillna(-1).tolist()
 
 
+def test_the_plan_of_a_permutation_does_not_grow_with_its_repeats(spark):
+    rows = spark.createDataFrame([(k, float(k), k % 3) for k in range(50)], "k bigint, a double, b int")
+    few, many = (len(permuted_rows(rows, "k", ["a", "b"], n)._jdf.queryExecution().optimizedPlan().toString()) for n in (1, 40))
+    assert many < 1.2 * few
+
+
 def test_corrections_are_shuffled_once(spark, tiny):
     plan = audits.census_correction_effects(spark, tiny)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
